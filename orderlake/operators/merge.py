@@ -28,7 +28,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Co
               .drop(_RANK))
 
 
-ORDER_VERSION = [F.col("ingested_at").desc(), F.col("feed_seq").desc()]
+def order_version() -> list[Column]:
+    """Newest-first ordering of order messages: latest arrival, then largest feed_seq."""
+    return [F.col("ingested_at").desc(), F.col("feed_seq").desc()]
 
 
 def current_orders(feed: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def current_orders(feed: DataFrame) -> DataFrame:
     replaces the earlier version.
     """
     typed = type_orders(feed.filter(F.col("order_id").isNotNull()))
-    return latest_per_key(typed, ["order_id"], ORDER_VERSION) \
+    return latest_per_key(typed, ["order_id"], order_version()) \
         .select(*schemas.CURRENT_ORDER_COLUMNS)
 
 
@@ -53,11 +55,11 @@ def _raw_desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
-CUSTOMER_VERSION = [
-    F.col("exported_at").desc(), _raw_desc("export_file"), _raw_desc("first_name"),
-    _raw_desc("last_name"), _raw_desc("email"), _raw_desc("signup_date_raw"),
-    _raw_desc("age_raw"),
-]
+def customer_version() -> list[Column]:
+    """Newest-first ordering of customer export rows (raw texts break ties)."""
+    return [F.col("exported_at").desc(), _raw_desc("export_file"), _raw_desc("first_name"),
+            _raw_desc("last_name"), _raw_desc("email"), _raw_desc("signup_date_raw"),
+            _raw_desc("age_raw")]
 
 
 def current_customers(exports: DataFrame, *, adult_age: int = 18) -> DataFrame:
@@ -67,14 +69,14 @@ def current_customers(exports: DataFrame, *, adult_age: int = 18) -> DataFrame:
     first_name, last_name, email, signup_date and age texts.
     """
     typed = type_customers(exports, adult_age=adult_age, raw_suffix="_raw")
-    return latest_per_key(typed, ["customer_id"], CUSTOMER_VERSION) \
+    return latest_per_key(typed, ["customer_id"], customer_version()) \
         .select(*schemas.CUSTOMER_COLUMNS)
 
 
-PRODUCT_VERSION = [
-    F.col("listed_at").desc(), _raw_desc("catalog_file"), _raw_desc("product_id_raw"),
-    _raw_desc("product_name"), _raw_desc("category"), _raw_desc("price_raw"),
-]
+def product_version() -> list[Column]:
+    """Newest-first ordering of catalog rows (raw texts break ties)."""
+    return [F.col("listed_at").desc(), _raw_desc("catalog_file"), _raw_desc("product_id_raw"),
+            _raw_desc("product_name"), _raw_desc("category"), _raw_desc("price_raw")]
 
 
 def current_products(catalog: DataFrame, *, premium_price: float = 10.0) -> DataFrame:
@@ -86,5 +88,5 @@ def current_products(catalog: DataFrame, *, premium_price: float = 10.0) -> Data
     """
     typed = type_products(catalog, premium_price=premium_price, raw_suffix="_raw") \
         .filter(F.col("product_id").isNotNull())
-    return latest_per_key(typed, ["product_id"], PRODUCT_VERSION) \
+    return latest_per_key(typed, ["product_id"], product_version()) \
         .select(*schemas.PRODUCT_COLUMNS)
