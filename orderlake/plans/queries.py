@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import analytics, clean, history, merge, metrics, model, quality
-from orderlake.plans import jobs
+from orderlake.plans import incremental, jobs
 from orderlake.plans.lake import Lake
-from orderlake.session import fresh_workspace
+from orderlake.session import fresh_workspace, table_path
+from orderlake.sources import tables
+from orderlake.streaming import jobs as streams
 
 DEFAULT_AS_OF = "2024-06-30 23:59:59.999999"
 
@@ -387,3 +389,90 @@ def write_orders_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{fresh_workspace(spark, 'orders_by_month')}/current/orders_by_month"
     jobs.write_orders_partitioned(Lake(spark, base_dir).orders, path)
     return jobs.partition_row_counts(spark, path)
+
+
+# -------------------------------------------------------- incremental ingest
+
+def resume_orders_ingest(spark: SparkSession, base_dir: str, files_per_run: int = 5000) -> DataFrame:
+    """Ingest landed order files in resumable runs of at most ``files_per_run`` files."""
+    target = f"{fresh_workspace(spark, 'orders_incremental')}/processing/orders_incremental"
+    feed = Lake(spark, base_dir).order_feed
+    incremental.catch_up(spark, feed, target, files_per_run)
+    return incremental.read_ingested(spark, target)
+
+
+# ----------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_workspace(spark, name)
+    return f"{root}/sink", f"{root}/_checkpoint"
+
+
+def _table_glob(base_dir: str, table: str) -> str:
+    # A one-file glob: the file stream source wants a folder or a pattern.
+    path = table_path(base_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.order_stream(spark, _table_glob(base_dir, tables.ORDER_FEED))
+
+
+def stream_ingest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the order feed into the typed orders table, dropping redeliveries."""
+    sink, ck = _stream_dirs(spark, "stream_ingest_orders")
+    streams.ingest_orders_stream(_orders_stream(spark, base_dir), sink, ck)
+    return spark.read.parquet(sink)
+
+
+def stream_late_arrival_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per message arriving more than a day after its order day."""
+    sink, ck = _stream_dirs(spark, "stream_late_alerts")
+    streams.late_arrival_alerts_stream(_orders_stream(spark, base_dir), sink, ck)
+    return spark.read.parquet(sink)
+
+
+def stream_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders kept up to date from the order stream."""
+    sink, ck = _stream_dirs(spark, "stream_current_orders")
+    streams.current_orders_stream(_orders_stream(spark, base_dir), sink, ck)
+    return streams.read_current_orders(spark, sink).select(
+        "order_id", "feed_seq", "customer_id", "product_id", "quantity", "price",
+        "order_date", "total_amount", "ingested_at")
+
+
+def stream_current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current customers kept up to date from the stream of export rows."""
+    sink, ck = _stream_dirs(spark, "stream_current_customers")
+    source = streams.customer_stream(spark, _table_glob(base_dir, tables.CUSTOMER_EXPORTS))
+    streams.current_customers_stream(source, sink, ck)
+    return streams.read_current_customers(spark, sink)
+
+
+def stream_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals over current orders, maintained from the order stream."""
+    sink, ck = _stream_dirs(spark, "stream_daily_totals")
+    streams.daily_totals_stream(_orders_stream(spark, base_dir), sink, ck)
+    return streams.read_order_totals(spark, sink, "order_date", "date")
+
+
+def stream_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category totals over current orders, the stream joined to current products."""
+    sink, ck = _stream_dirs(spark, "stream_category_totals")
+    streams.category_totals_stream(_orders_stream(spark, base_dir),
+                                   Lake(spark, base_dir).products, sink, ck)
+    return streams.read_order_totals(spark, sink, "category", "string")
+
+
+def stream_hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, orders and revenue per hour of arrival."""
+    sink, ck = _stream_dirs(spark, "stream_hourly_arrivals")
+    streams.hourly_arrivals_stream(_orders_stream(spark, base_dir), sink, ck)
+    return streams.read_hourly_arrivals(spark, sink)
+
+
+def stream_watermarked_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily totals of distinct messages with a two-day arrival watermark."""
+    sink, ck = _stream_dirs(spark, "stream_watermarked_daily_totals")
+    streams.watermarked_daily_totals_stream(_orders_stream(spark, base_dir), sink, ck)
+    return streams.read_watermarked_daily_totals(spark, sink)
