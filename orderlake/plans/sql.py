@@ -424,6 +424,26 @@ WRITE_ORDERS_PARTITIONED_SQL = _q("""
 SELECT order_year, order_month, count(*) AS row_count FROM current_orders
 GROUP BY order_year, order_month""")
 
+DISTINCT_MESSAGES_SQL = _q("""
+SELECT * EXCLUDE (quantity_raw, price_raw, order_date_raw, rn)
+FROM (SELECT *, row_number() OVER (PARTITION BY feed_seq) AS rn FROM typed_orders) WHERE rn = 1""")
+RESUME_ORDERS_INGEST_SQL = _q("""
+SELECT feed_seq, order_id, customer_id, product_id, quantity, price, order_date, total_amount,
+       source_file, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY feed_seq) AS rn FROM typed_orders) WHERE rn = 1""")
+STREAM_CURRENT_ORDERS_SQL = _q("""
+SELECT order_id, feed_seq, customer_id, product_id, quantity, price, order_date, total_amount,
+       ingested_at
+FROM current_orders""")
+STREAM_DAILY_TOTALS_SQL = _q("""
+SELECT order_date, count(order_id) AS order_count, sum(total_amount) AS total_revenue
+FROM current_orders GROUP BY order_date""")
+STREAM_HOURLY_ARRIVALS_SQL = _q("""
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', ingested_at)) AS window_start,
+       count(*) AS messages, count(DISTINCT order_id) AS orders, sum(total_amount) AS revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY feed_seq) AS rn FROM typed_orders)
+WHERE rn = 1 GROUP BY 1""")
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
@@ -478,4 +498,12 @@ ORACLE_SQL: dict[str, str] = {
     "split_train_test": SPLIT_TRAIN_TEST_SQL,
     "index_category": INDEX_CATEGORY_SQL,
     "write_orders_partitioned": WRITE_ORDERS_PARTITIONED_SQL,
+    "resume_orders_ingest": RESUME_ORDERS_INGEST_SQL,
+    "stream_ingest_orders": DISTINCT_MESSAGES_SQL,
+    "stream_late_arrival_alerts": LATE_ARRIVALS_SQL,
+    "stream_current_orders": STREAM_CURRENT_ORDERS_SQL,
+    "stream_current_customers": MERGE_CUSTOMERS_SQL,
+    "stream_daily_totals": STREAM_DAILY_TOTALS_SQL,
+    "stream_category_totals": CATEGORY_TOTALS_SQL,
+    "stream_hourly_arrivals": STREAM_HOURLY_ARRIVALS_SQL,
 }
