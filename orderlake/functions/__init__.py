@@ -7,14 +7,17 @@ input, whatever the session's ANSI setting.
 
 from orderlake.functions.parsing import (
     adult_flag,
+    decimal_text,
     decimal_text_to_double,
     decimal_text_to_int,
     digits_to_long,
+    finite_double,
     full_name,
     large_order_label,
     premium_flag,
     strict_date,
     strip_space,
+    truncate_to_int,
     utc_date,
     year_month_text,
 )
@@ -22,9 +25,11 @@ from orderlake.functions.folds import fold_bucket, fold_name
 
 __all__ = [
     "adult_flag",
+    "decimal_text",
     "decimal_text_to_double",
     "decimal_text_to_int",
     "digits_to_long",
+    "finite_double",
     "fold_bucket",
     "fold_name",
     "full_name",
@@ -32,6 +37,7 @@ __all__ = [
     "premium_flag",
     "strict_date",
     "strip_space",
+    "truncate_to_int",
     "utc_date",
     "year_month_text",
 ]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # bare fraction), optional exponent. No thousands separators, currency signs,
 # NaN or infinity.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same number with surrounding white space allowed, captured in group 1.
+PADDED_DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # Only ASCII digits; leading zeros allowed.
 DIGITS_PATTERN = r"^[0-9]+$"
 # Exactly four, two and two digits separated by hyphens.
@@ -32,12 +34,27 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+def decimal_text(c: str | Column) -> Column:
+    """The trimmed text when it is a plain decimal number, else null (one regex pass)."""
+    return F.nullif(F.regexp_extract(_col(c), PADDED_DECIMAL_PATTERN, 1), F.lit(""))
+
+
+def finite_double(number_text: str | Column) -> Column:
+    """Decimal text as a double; a value overflowing to infinity is null."""
+    value = _col(number_text).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
+def truncate_to_int(value: str | Column) -> Column:
+    """A double truncated toward zero into a 32-bit integer; out of range is null."""
+    v = _col(value)
+    return F.when((v > F.lit(INT32_MIN - 1.0)) & (v < F.lit(INT32_MAX + 1.0)), v.cast("int"))
+
+
 def decimal_text_to_double(c: str | Column) -> Column:
     """Trimmed decimal text as a finite double; anything else is null."""
-    text = strip_space(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    # A huge exponent overflows to infinity; that is not a finite number.
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    # A failed match extracts '', which casts to null.
+    return finite_double(F.regexp_extract(_col(c), PADDED_DECIMAL_PATTERN, 1))
 
 
 def decimal_text_to_int(c: str | Column) -> Column:
@@ -46,10 +63,7 @@ def decimal_text_to_int(c: str | Column) -> Column:
     '2.7' gives 2 and '1e1' gives 10; text that is no number, or a value
     outside the 32-bit range, gives null.
     """
-    value = decimal_text_to_double(c)
-    truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    in_range = (truncated >= INT32_MIN) & (truncated <= INT32_MAX)
-    return F.when(in_range, truncated.cast("int"))
+    return truncate_to_int(decimal_text_to_double(c))
 
 
 def digits_to_long(c: str | Column) -> Column:

@@ -13,11 +13,11 @@ from orderlake import schemas
 from orderlake.functions import (
     adult_flag,
     decimal_text_to_double,
-    decimal_text_to_int,
     digits_to_long,
     full_name,
     premium_flag,
     strict_date,
+    truncate_to_int,
 )
 
 
@@ -29,13 +29,16 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
     """
     raw = [F.col(c).alias(c + raw_suffix) for c in ("quantity", "price", "order_date")] \
         if raw_suffix else []
-    typed = feed.select(
+    # Parse each number once into its own column; the typed values refer to it
+    # more than once, so Spark keeps this projection instead of inlining it.
+    parsed = feed.select(
         "feed_seq", "order_id", "customer_id", "product_id",
-        decimal_text_to_int("quantity").alias("quantity"),
+        decimal_text_to_double("quantity").alias("_quantity_value"),
         decimal_text_to_double("price").alias("price"),
         strict_date("order_date").alias("order_date"),
         "channel", "note", "source_file", "ingested_at", *raw,
     )
+    typed = parsed.withColumn("quantity", truncate_to_int("_quantity_value")).drop("_quantity_value")
     typed = typed.withColumns({
         "total_amount": F.col("quantity") * F.col("price"),
         "order_year": F.year("order_date"),
@@ -54,9 +57,9 @@ def type_customers(exports: DataFrame, *, adult_age: int = 18,
     typed = exports.select(
         "customer_id", "first_name", "last_name", "email",
         strict_date("signup_date").alias("signup_date"),
-        decimal_text_to_int("age").alias("age"),
+        decimal_text_to_double("age").alias("_age_value"),
         "export_file", "exported_at", *raw,
-    ).withColumns({
+    ).withColumn("age", truncate_to_int("_age_value")).drop("_age_value").withColumns({
         "full_name": full_name("first_name", "last_name"),
         "signup_year": F.year("signup_date"),
     }).withColumn("is_adult", adult_flag("age", adult_age))
