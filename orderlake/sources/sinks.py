@@ -22,7 +22,9 @@ def write_table(df: DataFrame, path: str, *, num_files: int | None = None,
         df = df.repartition(num_files)
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # An overwrite replaces the whole table, also partitions that would now
+        # be empty, whatever the session's partition overwrite mode.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return path
 
