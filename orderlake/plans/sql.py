@@ -444,6 +444,28 @@ SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', ingested_at)) AS window_star
 FROM (SELECT *, row_number() OVER (PARTITION BY feed_seq) AS rn FROM typed_orders)
 WHERE rn = 1 GROUP BY 1""")
 
+CAST_ORDER_NUMBERS_SQL = _q("""
+SELECT feed_seq, quantity_raw AS quantity_text, quantity, price_raw AS price_text, price
+FROM typed_orders""")
+CAST_PRODUCT_PRICE_SQL = _q("""
+SELECT product_id_raw AS product_id, catalog_file, price_raw AS price_text, price
+FROM typed_products""")
+FLAG_ADULT_SQL = _q("SELECT customer_id, export_file, age, is_adult FROM typed_customers")
+FLAG_PREMIUM_SQL = _q("SELECT product_id, catalog_file, price, is_premium FROM typed_products")
+LABEL_LARGE_ORDER_SQL = _q("""
+SELECT order_id, total_amount, CAST(coalesce(total_amount >= 50.0, false) AS INTEGER) AS label
+FROM current_orders""")
+PARSE_DATE_SQL = _q("""
+SELECT 'order_date' AS field, order_date_raw AS text, order_date AS date FROM typed_orders
+UNION ALL
+SELECT 'signup_date', signup_date_raw, signup_date FROM typed_customers""")
+ORDER_DATE_PARTS_SQL = _q(
+    "SELECT feed_seq, order_date, order_year, order_month, order_day FROM typed_orders")
+SIGNUP_YEAR_SQL = _q("SELECT customer_id, export_file, signup_date, signup_year FROM typed_customers")
+ORDER_TOTAL_SQL = _q("SELECT feed_seq, quantity, price, total_amount FROM typed_orders")
+FULL_NAME_SQL = _q("SELECT customer_id, export_file, first_name, last_name, full_name FROM typed_customers")
+RECORD_COUNT_SQL = _q("SELECT count(*) AS record_count FROM current_orders")
+
 # Query name -> reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
@@ -506,4 +528,17 @@ ORACLE_SQL: dict[str, str] = {
     "stream_daily_totals": STREAM_DAILY_TOTALS_SQL,
     "stream_category_totals": CATEGORY_TOTALS_SQL,
     "stream_hourly_arrivals": STREAM_HOURLY_ARRIVALS_SQL,
+    "cast_order_numbers": CAST_ORDER_NUMBERS_SQL,
+    "cast_product_price": CAST_PRODUCT_PRICE_SQL,
+    "flag_adult": FLAG_ADULT_SQL,
+    "flag_premium": FLAG_PREMIUM_SQL,
+    "label_large_order": LABEL_LARGE_ORDER_SQL,
+    "parse_date": PARSE_DATE_SQL,
+    "order_date_parts": ORDER_DATE_PARTS_SQL,
+    "signup_year": SIGNUP_YEAR_SQL,
+    "order_total": ORDER_TOTAL_SQL,
+    "full_name": FULL_NAME_SQL,
+    "record_count": RECORD_COUNT_SQL,
+    "sort_by_date": DAILY_TOTALS_SQL,
+    "sort_by_category": CATEGORY_TOTALS_SQL,
 }

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import queries
+from orderlake.plans import operator_queries, queries
 from orderlake.plans.sql import ORACLE_SQL
 
+ALIASES = {"sort_by_date": "daily_totals", "sort_by_category": "category_totals"}
+
+
+def query_function(name):
+    name = ALIASES.get(name, name)
+    return getattr(queries, name, None) or getattr(operator_queries, name)
+
 from compare import assert_same_rows, duckdb_rows
 
 
@@ -15,5 +22,5 @@ from compare import assert_same_rows, duckdb_rows
 def test_matches_reference_sql(spark, request, name, tables):
     base_dir = request.getfixturevalue(tables)
     cols, rows = duckdb_rows(base_dir, ORACLE_SQL[name])
-    result = getattr(queries, name)(spark, base_dir)
+    result = query_function(name)(spark, base_dir)
     assert_same_rows(result, cols, rows)
