@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, in DuckDB's dialect.
+"""SQL statements of the named queries, in DuckDB's dialect.
 
 Each entry states in plain SQL what a query returns, over views named after
 the landed tables (``order_feed``, ``customer_exports``, ``catalog_entries``);
@@ -466,7 +466,7 @@ ORDER_TOTAL_SQL = _q("SELECT feed_seq, quantity, price, total_amount FROM typed_
 FULL_NAME_SQL = _q("SELECT customer_id, export_file, first_name, last_name, full_name FROM typed_customers")
 RECORD_COUNT_SQL = _q("SELECT count(*) AS record_count FROM current_orders")
 
-# Query name -> reference SQL.
+# Query name -> its SQL statement.
 ORACLE_SQL: dict[str, str] = {
     "ingest_orders": INGEST_ORDERS_SQL,
     "ingest_customers": INGEST_CUSTOMERS_SQL,

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB computes from that SQL."""
+"""Every query with an SQL statement returns what DuckDB computes from that statement."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from compare import assert_same_rows, duckdb_rows
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("tables", ["odd_dir", "sf_small"])
-def test_matches_reference_sql(spark, request, name, tables):
+def test_matches_sql_statement(spark, request, name, tables):
     base_dir = request.getfixturevalue(tables)
     cols, rows = duckdb_rows(base_dir, ORACLE_SQL[name])
     result = query_function(name)(spark, base_dir)
