@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import clean, enrich, merge, metrics, model
+from orderlake.operators import clean, enrich, merge, metrics, model, quality
 from orderlake.sources import sinks, tables
 from orderlake.sources.sinks import write_json_document, write_table
 
@@ -46,6 +46,28 @@ def ingest_products(catalog: DataFrame, output_path: str, *, premium_price: floa
     return sinks.write_table_unless_empty(typed, output_path)
 
 
+# -------------------------------------------------------------- quarantine
+
+def quarantine_path(processing_path: str) -> str:
+    """Where a processing table's quarantine lives: beside it, suffixed."""
+    return f"{processing_path.rstrip('/')}_quarantine"
+
+
+def quarantine_orders(feed: DataFrame, processing_path: str) -> str:
+    """Write the order messages that break a typing rule beside the processing orders."""
+    return write_table(quality.quarantine_orders(feed), quarantine_path(processing_path))
+
+
+def quarantine_customers(exports: DataFrame, processing_path: str) -> str:
+    """Write the export rows that break a rule beside the processing customers."""
+    return write_table(quality.quarantine_customers(exports), quarantine_path(processing_path))
+
+
+def quarantine_products(catalog: DataFrame, processing_path: str) -> str:
+    """Write the catalog rows that break a rule beside the processing products."""
+    return write_table(quality.quarantine_products(catalog), quarantine_path(processing_path))
+
+
 # ------------------------------------------------------------------- merge
 
 def merge_orders(feed: DataFrame, output_path: str) -> str:
@@ -157,6 +179,9 @@ def refresh_lake(spark: SparkSession, raw_dir: str, lake_root: str, *,
     ingest_orders(feed, p("processing", "orders"))
     ingest_customers(exports, p("processing", "customers"))
     ingest_products(catalog, p("processing", "products"))
+    quarantine_orders(feed, p("processing", "orders"))
+    quarantine_customers(exports, p("processing", "customers"))
+    quarantine_products(catalog, p("processing", "products"))
     merge_orders(feed, p("current", "orders"))
     merge_customers(exports, p("current", "customers"))
     merge_products(catalog, p("current", "products"))

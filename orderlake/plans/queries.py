@@ -255,15 +255,23 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- quality
 
 def quarantine_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_orders(Lake(spark, base_dir).order_feed)
+    """Order messages breaking a typing rule, written beside the processing orders."""
+    processing = f"{fresh_workspace(spark, 'quarantine')}/processing/orders"
+    return spark.read.parquet(jobs.quarantine_orders(Lake(spark, base_dir).order_feed, processing))
 
 
 def quarantine_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_customers(Lake(spark, base_dir).customer_exports)
+    """Customer export rows breaking a rule, written beside the processing customers."""
+    processing = f"{fresh_workspace(spark, 'quarantine')}/processing/customers"
+    return spark.read.parquet(
+        jobs.quarantine_customers(Lake(spark, base_dir).customer_exports, processing))
 
 
 def quarantine_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_products(Lake(spark, base_dir).catalog_entries)
+    """Catalog rows breaking a rule, written beside the processing products."""
+    processing = f"{fresh_workspace(spark, 'quarantine')}/processing/products"
+    return spark.read.parquet(
+        jobs.quarantine_products(Lake(spark, base_dir).catalog_entries, processing))
 
 
 def profile_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
