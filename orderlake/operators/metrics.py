@@ -42,26 +42,33 @@ def average_age(facts: DataFrame) -> DataFrame:
     return facts.agg(F.avg(F.col("age").cast("double")).alias("average_age"))
 
 
-def _as_sorted_list(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    # The rows of a small aggregate as one array ordered by the first field,
-    # nulls first; an empty input gives an empty array.
-    return df.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-
-
 def sales_report(facts: DataFrame, *, scale: int | None = None) -> DataFrame:
     """The sales report as one row: sorted daily and category totals and the
     order-weighted average age.
 
-    The lists hold one entry per order day and per category, both bounded by
-    the calendar and the catalog rather than by the number of orders. The
-    three one-row parts are stacked and folded into one row without a join.
+    One grouping-sets aggregation computes all three parts in a single pass
+    over the facts (per day, per category, overall), and one more fold turns
+    its few rows into the report row. The lists hold one entry per order day
+    and per category, bounded by the calendar and the catalog rather than by
+    the number of orders; each is sorted by its first field, nulls first.
     """
-    daily = _as_sorted_list(daily_totals(facts, scale=scale, ordered=False),
-                            ["order_date", "order_count", "total_revenue"], "daily_totals")
-    category = _as_sorted_list(category_totals(facts, scale=scale, ordered=False),
-                               ["category", "order_count", "total_revenue"], "category_totals")
-    age = average_age(facts).select(F.struct("average_age").alias("age_statistics"))
-    parts = daily.unionByName(category, allowMissingColumns=True) \
-                 .unionByName(age, allowMissingColumns=True)
-    return parts.agg(*[F.first(c, ignorenulls=True).alias(c)
-                       for c in ("daily_totals", "category_totals", "age_statistics")])
+    day = F.to_date("order_date").alias("order_date")
+    parts = facts.select(day, "category", "order_id", "total_amount", "age").groupingSets(
+        [["order_date"], ["category"], []], "order_date", "category").agg(
+        F.grouping_id().alias("_set"),
+        F.count("order_id").alias("order_count"),
+        revenue_sum(scale=scale).alias("total_revenue"),
+        F.avg(F.col("age").cast("double")).alias("average_age"))
+    by_day, by_category, overall = 1, 2, 3
+
+    def set_is(n: int):
+        return F.col("_set") == F.lit(n)
+
+    return parts.agg(
+        F.sort_array(F.collect_list(F.when(set_is(by_day), F.struct(
+            "order_date", "order_count", "total_revenue"))), True).alias("daily_totals"),
+        F.sort_array(F.collect_list(F.when(set_is(by_category), F.struct(
+            "category", "order_count", "total_revenue"))), True).alias("category_totals"),
+        F.coalesce(F.first(F.when(set_is(overall), F.struct("average_age")), ignorenulls=True),
+                   F.struct(F.lit(None).cast("double").alias("average_age")))
+         .alias("age_statistics"))
