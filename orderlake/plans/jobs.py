@@ -163,11 +163,14 @@ def read_sales_report(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ refresh
 
 def refresh_lake(spark: SparkSession, raw_dir: str, lake_root: str, *,
-                 threshold: float | None = None, seed: int = 42) -> DataFrame:
+                 threshold: float | None = None, seed: int = 42,
+                 with_quarantine: bool = False) -> DataFrame:
     """Run every job in dependency order and report rows per written dataset.
 
     Ingests and merges read the landed tables under ``raw_dir``; training
-    and the sales report read the merged tables as written.
+    and the sales report read the merged tables as written. With
+    ``with_quarantine`` the quarantine tables are also written beside the
+    processing tables.
     """
     def p(zone: str, name: str) -> str:
         return f"{lake_root.rstrip('/')}/{zone}/{name}"
@@ -179,9 +182,10 @@ def refresh_lake(spark: SparkSession, raw_dir: str, lake_root: str, *,
     ingest_orders(feed, p("processing", "orders"))
     ingest_customers(exports, p("processing", "customers"))
     ingest_products(catalog, p("processing", "products"))
-    quarantine_orders(feed, p("processing", "orders"))
-    quarantine_customers(exports, p("processing", "customers"))
-    quarantine_products(catalog, p("processing", "products"))
+    if with_quarantine:
+        quarantine_orders(feed, p("processing", "orders"))
+        quarantine_customers(exports, p("processing", "customers"))
+        quarantine_products(catalog, p("processing", "products"))
     merge_orders(feed, p("current", "orders"))
     merge_customers(exports, p("current", "customers"))
     merge_products(catalog, p("current", "products"))
