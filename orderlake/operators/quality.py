@@ -157,18 +157,29 @@ def category_variants(products: DataFrame) -> DataFrame:
     return per.filter(F.size("spellings") >= 2)
 
 
-def report_reconciliation(orders: DataFrame, daily: DataFrame, category: DataFrame,
+def report_reconciliation(orders: DataFrame, facts: DataFrame,
                           tolerance: float = 1e-9) -> DataFrame:
-    """Whether daily totals, category totals and current orders agree; one row."""
+    """Whether daily totals, category totals and current orders agree; one row.
+
+    The daily and category totals come from one grouping-sets pass over the
+    sales facts; the order count and revenue from the current orders.
+    """
     base = orders.agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
-    d = daily.agg(F.sum("order_count").cast("bigint").alias("daily_orders"),
-                  F.sum("total_revenue").alias("daily_revenue"))
-    c = category.agg(F.sum("order_count").cast("bigint").alias("category_orders"),
-                     F.sum("total_revenue").alias("category_revenue"))
+    sets = facts.select(F.to_date("order_date").alias("order_date"), "category", "order_id",
+                        "total_amount").groupingSets(
+        [["order_date"], ["category"]], "order_date", "category").agg(
+        F.grouping_id().alias("_set"), F.count("order_id").alias("n"),
+        F.sum("total_amount").alias("r"))
+    by_day = F.col("_set") == F.lit(1)
+    by_category = F.col("_set") == F.lit(2)
+    totals = sets.agg(
+        F.sum(F.when(by_day, F.col("n"))).cast("bigint").alias("daily_orders"),
+        F.sum(F.when(by_day, F.col("r"))).alias("daily_revenue"),
+        F.sum(F.when(by_category, F.col("n"))).cast("bigint").alias("category_orders"),
+        F.sum(F.when(by_category, F.col("r"))).alias("category_revenue"))
     cols = ["orders", "revenue", "daily_orders", "daily_revenue", "category_orders",
             "category_revenue"]
-    row = (base.unionByName(d, allowMissingColumns=True)
-               .unionByName(c, allowMissingColumns=True)
+    row = (base.unionByName(totals, allowMissingColumns=True)
                .agg(*[F.first(x, ignorenulls=True).alias(x) for x in cols]))
 
     def close(a: str, b: str) -> Column:

@@ -124,9 +124,7 @@ def build_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether daily totals, category totals and current orders agree."""
     lake = Lake(spark, base_dir)
-    return quality.report_reconciliation(
-        lake.orders, metrics.daily_totals(lake.sales_facts, ordered=False),
-        metrics.category_totals(lake.sales_facts, ordered=False))
+    return quality.report_reconciliation(lake.orders, lake.sales_facts)
 
 
 # --------------------------------------------------------------- analytics
