@@ -6,9 +6,10 @@ and tests; library code only reads settings from the session it is given.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion from measured sizes) and UTC.
@@ -41,13 +42,15 @@ def build_session(app_name: str = "orderlake", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs that must cut lineage or stage intermediate tables write below it.
-    It is read from the session and never invented here, so that on a cluster
-    it always points at shared storage.
+    Jobs that must cut lineage or stage intermediate tables write below it. It is read
+    from the session. Only a session whose tasks all run in one process (a ``local``
+    master) may leave it unset; it then gets a temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+        root = context.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -60,6 +63,17 @@ def fresh_workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/orderlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Later steps then start from stored files: nothing is computed twice, and a lost
+    executor costs only its running tasks.
+    """
+    path = fresh_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(base_dir: str, table: str) -> str:
     """Path of a landed Parquet table inside a base folder."""
     return f"{base_dir.rstrip('/')}/{table}.parquet"
