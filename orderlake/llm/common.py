@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.session import fresh_workspace, table_path
+from orderlake.session import staged, table_path
 
 PACKAGE = Path(__file__).resolve().parent.parent
 
@@ -58,17 +58,6 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from stored files: nothing is computed twice, and a lost
-    executor costs only its running tasks.
-    """
-    path = fresh_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def rank_within(rows: DataFrame, keys: list[str], bucket: str, order: list[Column],
                 name: str) -> DataFrame:
     """Number the rows of each key from 0, by bucket and then by ``order``.
