@@ -9,13 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.session import staged, table_path
 
 PACKAGE = Path(__file__).resolve().parent.parent
 
-__all__ = ["free_name", "map_frames", "number_rows", "rank_within", "read_table", "ship_package",
-           "staged"]
+__all__ = ["free_name", "map_batches", "map_frames", "number_rows", "rank_within", "read_table",
+           "ship_package", "staged"]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -36,6 +37,12 @@ def map_frames(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInPandas(function, schema)
 
 
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for functions that use this package's modules and pass columns on."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table of a base folder."""
     return spark.read.parquet(table_path(base_dir, name))

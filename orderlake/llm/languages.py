@@ -13,11 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.llm.arrays import mix
-from orderlake.llm.common import map_frames, read_table
+from orderlake.llm.common import map_batches, read_table
 
 ORDER = 4
 #: The sample has this many texts of each language at most, of this many characters at most.
@@ -243,28 +245,51 @@ def fit_languages(labelled: DataFrame, seed: int = 0) -> LanguageModels | None:
     return models
 
 
+def predict_batch(models: LanguageModels | None, texts: list[str | None]) -> pd.DataFrame:
+    """Predictions for a list of texts; without models every text is rejected."""
+    if models is None:
+        return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "entropy": np.nan,
+                             "rejected": True}, index=range(len(texts)))
+    return models.predict(texts)
+
+
 def identify(docs: DataFrame, models: LanguageModels | None, text_column: str = "text") -> DataFrame:
-    """Add lang_pred, score, entropy and rejected to ``docs``; its own columns of those names go.
+    """Replace the text column by lang_pred, score, entropy and rejected.
 
     Texts that are null or have no letter are ``und`` and rejected; without models all are.
     """
-    added = ["lang_pred", "score", "entropy", "rejected"]
-    kept = docs.select(*[c for c in docs.columns if c.lower() not in added])
     shared = docs.sparkSession.sparkContext.broadcast(models)  # bounded by the sample
+    rest = docs.drop(text_column, "lang_pred", "score", "entropy", "rejected")
+    kept = rest.columns
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = predict_batch(shared.value, batch.column(text_column).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept),
+                 *[pa.array(found[c], from_pandas=True) for c in found]],
+                names=[*kept, *found])
+
+    added = "lang_pred string, score double, entropy double, rejected boolean"
+    schema = StructType([*rest.schema, *StructType.fromDDL(added)])
+    return map_batches(docs, predict, schema)
+
+
+def keep_identified(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """The rows whose language the models recognise, all columns unchanged.
+
+    The models learn from a sample of the rows' own labels.
+    """
+    models = fit_languages(docs.select(F.col(text_column).alias("text"),
+                                       F.col(lang_column).alias("lang")))
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = predict_batch(shared.value, batch.column(text_column).to_pylist())
+            yield batch.filter(pa.array(~found["rejected"].to_numpy(bool)))
 
-    def predict(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if shared.value is None:
-                found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "entropy": np.nan,
-                                      "rejected": True}, index=range(len(frame)))
-            else:
-                found = shared.value.predict(frame[text_column].tolist())
-            found.index = frame.index
-            yield pd.concat([frame, found], axis=1)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return map_frames(kept, predict, f"{fields}, lang_pred string, score double, entropy double, "
-                                     "rejected boolean")
+    return map_batches(docs, keep, docs.schema)
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
