@@ -199,7 +199,7 @@ class LanguageModels:
 #: A text is rejected if its cross-entropy exceeds the language's usual one by this many
 #: spreads (for its length) and this many nats more.
 REJECT_SPREADS = 6.0
-REJECT_MARGIN = 0.5
+REJECT_MARGIN = 1.5
 
 
 def gram_rows(rows: np.ndarray) -> np.ndarray:
