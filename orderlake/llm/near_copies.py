@@ -88,24 +88,30 @@ def path_keys(texts: DataFrame, runs: int) -> DataFrame:
 
 
 def small_sets(paths: DataFrame) -> DataFrame:
-    """Rows (bucket, text): split the sets of each run until they are small."""
+    """Rows (bucket, text, dense): split the sets of each run until they are small.
+
+    Parts of a set that stayed large to the end are dense.
+    """
     found, rest = [], staged(paths, "paths")
     for depth in range(1, DEPTH + 1):
         key = f"k{depth}"
         sizes = staged(rest.groupBy(key).agg(F.count("*").alias("n"), F.min("text").alias("first"))
                        .where("n > 1"), "set-sizes")
         met = rest.join(sizes, key)
-        found.append(met.where(F.col("n") <= SMALL).select(F.col(key).alias("bucket"), "text"))
+        found.append(met.where(F.col("n") <= SMALL)
+                     .select(F.col(key).alias("bucket"), "text", F.lit(False).alias("dense")))
         rest = met.where(F.col("n") > SMALL)
         if depth < DEPTH:
             rest = staged(rest.drop(key, "n", "first"), "large-sets")
     parts = F.ceil(F.col("n") / F.lit(SMALL))
     part = F.pmod(F.xxhash64("text", key), parts)
-    found.append(rest.select(F.xxhash64(key, part).alias("bucket"), "text"))
+    found.append(rest.select(F.xxhash64(key, part).alias("bucket"), "text",
+                             F.lit(True).alias("dense")))
     found.append(sizes.where(F.col("n") > SMALL)
                  .select(key, "first", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
                          .alias("part"))
-                 .select(F.xxhash64(key, "part").alias("bucket"), F.col("first").alias("text")))
+                 .select(F.xxhash64(key, "part").alias("bucket"), F.col("first").alias("text"),
+                         F.lit(True).alias("dense")))
     members = found[0]
     for more in found[1:]:
         members = members.unionByName(more)
@@ -113,12 +119,12 @@ def small_sets(paths: DataFrame) -> DataFrame:
 
 
 def likely_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Sorted lists of texts that met and agree on enough samples, each list once."""
+    """Rows (texts, dense): lists of texts that met and agree on enough samples, each list once."""
 
     def agree(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for group in frame["members"]:
+            for group, dense in zip(frame["members"], frame["dense"]):
                 met = {m["text"]: m["sample"] for m in group}  # the first text may be there twice
                 names = np.array(sorted(met))
                 if len(names) < 2:
@@ -128,17 +134,33 @@ def likely_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
                 np.fill_diagonal(same, 0)
                 close = names[same.max(1) >= LEAST_AGREEMENT]
                 if len(close) > 1:
-                    out.append(close.tolist())
-            yield pd.DataFrame({"texts": out})
+                    out.append((close.tolist(), dense))
+            yield pd.DataFrame(out, columns=["texts", "dense"])
 
     groups = (members.join(texts.select("text", "sample"), "text").groupBy("bucket")
-              .agg(F.collect_list(F.struct("text", "sample")).alias("members"))
-              .select("members"))
-    return map_frames(groups, agree, "texts array<long>").dropDuplicates(["texts"])
+              .agg(F.collect_list(F.struct("text", "sample")).alias("members"),
+                   F.max("dense").alias("dense")).drop("bucket"))
+    return map_frames(groups, agree, "texts array<long>, dense boolean").distinct()
+
+
+def spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that hold together what a symmetric matrix links, from the first member outwards."""
+    rest = set(range(len(similar)))
+    while rest:
+        ahead = [min(rest)]
+        rest.discard(ahead[0])
+        for a in ahead:
+            for b in sorted(rest.intersection(np.flatnonzero(similar[a]).tolist())):
+                rest.discard(b)
+                ahead.append(b)
+                yield a, b
 
 
 def compare_sets(groups: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b, similarity) of texts in one group whose Jaccard similarity is high enough."""
+    """Pairs (a, b, similarity) of texts in one group whose Jaccard similarity is high enough.
+
+    Of a dense group, only the links that hold it together.
+    """
 
     def load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -148,8 +170,9 @@ def compare_sets(groups: DataFrame, docs: DataFrame, threshold: float) -> DataFr
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for group in frame["members"]:
-                names = np.array([m["text"] for m in group])
+            for group, dense in zip(frame["members"], frame["dense"]):
+                group = sorted(group, key=lambda m: m["text"])
+                names = [m["text"] for m in group]
                 sets = [np.unique(np.frombuffer(m["grams"], "<u4")) for m in group]
                 sizes = np.array([len(s) for s in sets])
                 _, gram = np.unique(np.concatenate(sets), return_inverse=True)
@@ -164,17 +187,21 @@ def compare_sets(groups: DataFrame, docs: DataFrame, threshold: float) -> DataFr
                     used = int(gram[high - 1]) - start + 1
                     shared += held[:, :used] @ held[:, :used].T
                 similar = shared / (sizes[:, None] + sizes[None] - shared)
-                for a, b in zip(*np.nonzero(np.triu(similar >= threshold, 1))):
-                    out.append((*sorted((int(names[a]), int(names[b]))), float(similar[a, b])))
+                linked = similar >= threshold
+                for a, b in (spanning_links(linked) if dense
+                             else zip(*np.nonzero(np.triu(linked, 1)))):
+                    out.append((names[min(a, b)], names[max(a, b)], similar[a, b]))
             yield pd.DataFrame(out, columns=["a", "b", "similarity"])
 
-    listed = staged(groups.select(F.xxhash64("texts").alias("bucket"),
+    listed = staged(groups.select(F.xxhash64("texts", "dense").alias("bucket"), "dense",
                                   F.explode("texts").alias("text")), "groups")
     wanted = listed.select(F.col("text").alias("row")).distinct()
-    sets = staged(map_frames(docs.select("row", "text").join(wanted, "row"), load,
-                             "text long, grams binary"), "gram-sets")
+    # A merge join at every size: how many texts are wanted grows with the table.
+    texts = docs.select("row", "text").join(wanted.hint("merge"), "row")
+    sets = staged(map_frames(texts, load, "text long, grams binary"), "gram-sets")
     packed = (listed.join(sets, "text").groupBy("bucket")
-              .agg(F.collect_list(F.struct("text", "grams")).alias("members")).select("members"))
+              .agg(F.collect_list(F.struct("text", "grams")).alias("members"),
+                   F.max("dense").alias("dense")).drop("bucket"))
     return map_frames(packed, compare, "a long, b long, similarity double").dropDuplicates(["a", "b"])
 
 
@@ -194,7 +221,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
                                    F.col(text_column).alias("text")), "row")
     sketches = staged(sketch_texts(rows, runs), "sketches")
     sets = staged(sketches.where("set_size > 0").groupBy("set_key", "set_size")
-                  .agg(F.min("row").alias("text_row")), "texts")
+                  .agg(F.coalesce(F.min(F.when(F.col("id").isNotNull(), F.col("row"))), F.min("row"))
+                       .alias("text_row")), "texts")
     texts = staged(sketches.join(sets.select(F.col("text_row").alias("row")), "row")
                    .select(F.col("row").alias("text"), "id", "sample"), "texts")
     groups = likely_groups(small_sets(path_keys(texts.select("text", "sample"), runs)), texts)
