@@ -47,7 +47,7 @@ class WaveletMatrix:
             ones = (ids >> ids.dtype.type(bits - 1 - level)) & ids.dtype.type(1) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[level, :len(packed)] = packed
-            ids = np.concatenate((ids[~ones], ids[ones]))
+            ids = np.concatenate((ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))))
         per_block = np.bitwise_count(planes).reshape(bits, -1, BLOCK // 8).sum(2, dtype=np.int64)
         counts = np.zeros((bits, per_block.shape[1] + 1), "<u4")
         counts[:, 1:] = np.cumsum(per_block, 1)
@@ -118,8 +118,8 @@ class WaveletMatrix:
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             zeros = self._zeros(level)
             dealt = np.empty_like(ids)
-            dealt[~ones] = ids[:zeros]
-            dealt[ones] = ids[zeros:] | dtype(1 << (self.bits - 1 - level))
+            dealt[np.flatnonzero(~ones)] = ids[:zeros]
+            dealt[np.flatnonzero(ones)] = ids[zeros:] | dtype(1 << (self.bits - 1 - level))
             ids = dealt
         return ids
 
