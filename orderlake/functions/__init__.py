@@ -7,7 +7,6 @@ input, whatever the session's ANSI setting.
 
 from orderlake.functions.parsing import (
     adult_flag,
-    decimal_text,
     decimal_text_to_double,
     decimal_text_to_int,
     digits_to_long,
@@ -25,7 +24,6 @@ from orderlake.functions.folds import fold_bucket, fold_name
 
 __all__ = [
     "adult_flag",
-    "decimal_text",
     "decimal_text_to_double",
     "decimal_text_to_int",
     "digits_to_long",

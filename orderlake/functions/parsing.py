@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent. No thousands separators, currency signs,
-# NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The same number with surrounding white space allowed, captured in group 1.
+# A plain decimal number with surrounding white space, captured in group 1: optional
+# sign, digits with an optional fraction (or a bare fraction), optional exponent. No
+# thousands separators, currency signs, NaN or infinity.
 PADDED_DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # Only ASCII digits; leading zeros allowed.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Exactly four, two and two digits separated by hyphens.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 INT32_MIN = -2147483648
 INT32_MAX = 2147483647
@@ -34,11 +32,6 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
-def decimal_text(c: str | Column) -> Column:
-    """The trimmed text when it is a plain decimal number, else null (one regex pass)."""
-    return F.nullif(F.regexp_extract(_col(c), PADDED_DECIMAL_PATTERN, 1), F.lit(""))
-
-
 def finite_double(number_text: str | Column) -> Column:
     """Decimal text as a double; a value overflowing to infinity is null."""
     value = _col(number_text).try_cast("double")

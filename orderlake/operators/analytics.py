@@ -21,6 +21,12 @@ def _revenue() -> Column:
 
 # ---------------------------------------------------------------- customers
 
+def buyer_totals(orders: DataFrame) -> DataFrame:
+    """Per buyer: orders and revenue."""
+    return (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue")))
+
+
 def customer_order_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per buyer: orders, revenue, first/last order day, distinct products, known flag."""
     per_buyer = (orders.filter(F.col("customer_id").isNotNull())
@@ -92,7 +98,7 @@ def customer_purchase_intervals(orders: DataFrame) -> DataFrame:
 
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Current customers that no current order names."""
-    buyers = orders.select("customer_id").filter(F.col("customer_id").isNotNull())
+    buyers = orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return (customers.join(buyers, "customer_id", "left_anti")
             .select("customer_id", "full_name", "signup_date", "exported_at"))
 
@@ -180,7 +186,7 @@ def product_order_summary(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def products_never_ordered(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Current products that no current order refers to."""
-    ordered = orders.select("product_id").filter(F.col("product_id").isNotNull())
+    ordered = orders.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     return (products.join(ordered, "product_id", "left_anti")
             .select("product_id", "product_name", "category", "price", "listed_at"))
 

@@ -4,8 +4,9 @@ Both dimensions hold one row per key, so a left join never repeats an order.
 The joins carry no hints: Spark broadcasts a dimension whose estimated size
 is under ``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive
 execution, converts a sort-merge join to a broadcast once the measured size
-of the deduplicated dimension is known; a large customer table stays a
-shuffle join whose hot keys adaptive skew handling splits.
+of the deduplicated dimension is known. A larger customer table is joined by
+shuffling both sides; pass it as a stored table, so that adaptive execution can
+split the buyers with very many orders.
 """
 
 from __future__ import annotations

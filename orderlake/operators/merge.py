@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.functions import digits_to_long
 from orderlake.operators.clean import type_customers, type_orders, type_products
 
 _RANK = "_version_rank"
@@ -33,6 +34,26 @@ def order_version() -> list[Column]:
     return [F.col("ingested_at").desc(), F.col("feed_seq").desc()]
 
 
+def latest_order_messages(feed: DataFrame) -> DataFrame:
+    """The landed message in force for each order_id, unchanged."""
+    return latest_per_key(feed.filter(F.col("order_id").isNotNull()), ["order_id"], order_version())
+
+
+def latest_customer_exports(exports: DataFrame) -> DataFrame:
+    """The landed export row in force for each customer_id, unchanged."""
+    newest = [F.col("exported_at").desc(), *map(_raw_desc, (
+        "export_file", "first_name", "last_name", "email", "signup_date", "age"))]
+    return latest_per_key(exports, ["customer_id"], newest)
+
+
+def latest_catalog_entries(catalog: DataFrame) -> DataFrame:
+    """The landed catalog row in force for each numeric product_id, unchanged."""
+    newest = [F.col("listed_at").desc(), *map(_raw_desc, (
+        "catalog_file", "product_id", "product_name", "category", "price"))]
+    known = catalog.withColumn("_number", digits_to_long("product_id")).filter("_number IS NOT NULL")
+    return latest_per_key(known, ["_number"], newest).drop("_number")
+
+
 def current_orders(feed: DataFrame) -> DataFrame:
     """One row per non-null order_id: the latest arrival, then largest feed_seq.
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import clean, enrich, merge, metrics, model, quality
-from orderlake.sources import sinks, tables
+from orderlake.session import staged
+from orderlake.sources import files, sinks, tables
 from orderlake.sources.sinks import write_json_document, write_table
 
 
@@ -103,6 +104,12 @@ def threshold_setting(spark: SparkSession) -> float:
     return model.resolve_threshold(spark.conf.get(model.THRESHOLD_SETTING, None))
 
 
+def read_predictions(spark: SparkSession, path: str, threshold: float) -> DataFrame:
+    """Written predictions with ``probability_1`` and the label that their total gives."""
+    return (model.with_label(spark.read.parquet(path), threshold)
+            .withColumn("probability_1", F.col("probability")[1]))
+
+
 def train_large_order_model(spark: SparkSession, training_rows: DataFrame, curated_dir: str, *,
                             threshold: float | None = None, seed: int = 42,
                             max_iter: int = 20) -> TrainingResult:
@@ -110,7 +117,9 @@ def train_large_order_model(spark: SparkSession, training_rows: DataFrame, curat
     the model and the model report (AUC, threshold, record count)."""
     if threshold is None:
         threshold = threshold_setting(spark)
-    labelled = model.with_folds(model.with_label(training_rows, threshold), seed)
+    needed = training_rows.select("order_id", "customer_id", "product_id", "total_amount",
+                                  "quantity", "price", "age", "category")
+    labelled = model.with_folds(model.with_label(needed, threshold), seed)
     # Fitting scans the rows several times (means, category counts, one pass
     # per iteration); keep them once, spilling to disk, instead of re-running
     # the joins. A lost executor recomputes its share from lineage.
@@ -125,10 +134,7 @@ def train_large_order_model(spark: SparkSession, training_rows: DataFrame, curat
                                   "prediction", "probability"), predictions_path)
         model_path = f"{curated_dir}/model"
         fitted.write().overwrite().save(model_path)
-        written = spark.read.parquet(predictions_path)
-        labels = labelled.select("order_id", "label")
-        auc = model.exact_auc(written.join(labels, "order_id")
-                              .withColumn("probability_1", F.col("probability")[1]))
+        auc = model.exact_auc(read_predictions(spark, predictions_path, threshold))
         record_count = labelled.count()
     finally:
         labelled.unpersist()
@@ -165,23 +171,57 @@ def read_sales_report(spark: SparkSession, path: str) -> DataFrame:
 def refresh_lake(spark: SparkSession, raw_dir: str, lake_root: str, *,
                  threshold: float | None = None, seed: int = 42,
                  with_quarantine: bool = False) -> DataFrame:
+    """Refresh the lake from the landed tables under ``raw_dir`` (see ``refresh_tables``)."""
+    return refresh_tables(tables.order_feed(spark, raw_dir), tables.customer_exports(spark, raw_dir),
+                          tables.catalog_entries(spark, raw_dir), lake_root, threshold=threshold,
+                          seed=seed, with_quarantine=with_quarantine)
+
+
+def refresh_lake_from_files(spark: SparkSession, order_files: str, customer_files: str,
+                            catalog_files: str, lake_root: str, *, layout: str = "array",
+                            **options) -> DataFrame:
+    """Refresh the lake from raw files: order JSON, customer CSV and catalog XML."""
+    landed = (staged(files.read_orders_json(spark, order_files, layout=layout), "order_files"),
+              staged(files.read_customers_csv(spark, customer_files), "customer_files"),
+              staged(files.read_products_xml(spark, catalog_files), "catalog_files"))
+    return refresh_tables(*landed, lake_root, **options)
+
+
+def published_report(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The published sales report and model report as rows, told apart by ``section``."""
+    curated = f"{lake_root.rstrip('/')}/curated"
+    report = read_sales_report(spark, f"{curated}/sales_report")
+    trained = spark.read.schema("record_count bigint").json(f"{curated}/model_report")
+    parts = [report.select(F.lit("daily_totals").alias("section"), F.inline("daily_totals")),
+             report.select(F.lit("category_totals").alias("section"), F.inline("category_totals")),
+             report.select(F.lit("age_statistics").alias("section"), "age_statistics.average_age"),
+             trained.select(F.lit("model_report").alias("section"),
+                            F.col("record_count").alias("order_count"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows.select("section", "order_date", "category", "order_count", "total_revenue",
+                       "average_age")
+
+
+def refresh_tables(feed: DataFrame, exports: DataFrame, catalog: DataFrame, lake_root: str, *,
+                   threshold: float | None = None, seed: int = 42,
+                   with_quarantine: bool = False) -> DataFrame:
     """Run every job in dependency order and report rows per written dataset.
 
-    Ingests and merges read the landed tables under ``raw_dir``; training
-    and the sales report read the merged tables as written. With
-    ``with_quarantine`` the quarantine tables are also written beside the
-    processing tables.
+    Training and the sales report read the merged tables as written. With
+    ``with_quarantine`` the quarantine tables are also written beside the processing
+    tables. A dataset that was not written, such as the processing table of an empty
+    catalog, is left out; one written without rows counts 0.
     """
+    spark = feed.sparkSession
+
     def p(zone: str, name: str) -> str:
         return f"{lake_root.rstrip('/')}/{zone}/{name}"
 
-    feed = tables.order_feed(spark, raw_dir)
-    exports = tables.customer_exports(spark, raw_dir)
-    catalog = tables.catalog_entries(spark, raw_dir)
-
     ingest_orders(feed, p("processing", "orders"))
     ingest_customers(exports, p("processing", "customers"))
-    ingest_products(catalog, p("processing", "products"))
+    has_products = ingest_products(catalog, p("processing", "products"))
     if with_quarantine:
         quarantine_orders(feed, p("processing", "orders"))
         quarantine_customers(exports, p("processing", "customers"))
@@ -201,14 +241,20 @@ def refresh_lake(spark: SparkSession, raw_dir: str, lake_root: str, *,
     datasets = [("processing", "orders"), ("processing", "customers"), ("processing", "products"),
                 ("current", "orders"), ("current", "customers"), ("current", "products"),
                 ("curated", "predictions")]
-    counts = [spark.read.parquet(p(z, n)).select(F.lit(f"{z}/{n}").alias("dataset"))
-              for z, n in datasets]
-    counts += [spark.read.json(p("curated", n)).select(F.lit(f"curated/{n}").alias("dataset"))
+    if not has_products:
+        datasets.remove(("processing", "products"))
+
+    def rows_of(written: DataFrame, name: str) -> DataFrame:
+        return written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("dataset"), "row_count")
+
+    counts = [rows_of(spark.read.parquet(p(z, n)), f"{z}/{n}") for z, n in datasets]
+    counts += [rows_of(spark.read.text(p("curated", n)), f"curated/{n}")
                for n in ("model_report", "sales_report")]
     stacked = counts[0]
     for part in counts[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count"))
+    return stacked
 
 
 # ------------------------------------------------------- partitioned write
@@ -217,11 +263,11 @@ def write_orders_partitioned(orders: DataFrame, path: str) -> str:
     """Write current orders partitioned by order_year and order_month (overwrite).
 
     Rows with a null order date land in the null partition of both columns.
-    There is no shuffle into one task per month: every task writes its own
-    rows, sorted locally by the partition columns, so a busy month is spread
-    over as many writers as the input has partitions.
+    Rows are dealt to writers by month, so a month has few files; Spark splits a
+    month that is too large for one writer.
     """
-    return write_table(orders, path, partition_by=["order_year", "order_month"])
+    dealt = orders.hint("rebalance", "order_year", "order_month")
+    return write_table(dealt, path, partition_by=["order_year", "order_month"])
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import enrich, merge
+from orderlake.session import staged
 from orderlake.sources import tables
 
 
@@ -48,10 +49,19 @@ class Lake:
         """Current products, one row per numeric product_id."""
         return merge.current_products(self.catalog_entries)
 
+    @cached_property
+    def stored_customers(self) -> DataFrame:
+        """Current customers, written once, for joins on the buyer.
+
+        One buyer may place a large share of all orders. Spark splits such a key only if both
+        sides of the join are shuffled for it, which a stored table ensures.
+        """
+        return staged(self.customers, "customers")
+
     @cached_property
     def sales_facts(self) -> DataFrame:
-        return enrich.sales_facts(self.orders, self.customers, self.products)
+        return enrich.sales_facts(self.orders, self.stored_customers, self.products)
 
     @cached_property
     def training_set(self) -> DataFrame:
-        return enrich.training_set(self.orders, self.customers, self.products)
+        return enrich.training_set(self.orders, self.stored_customers, self.products)

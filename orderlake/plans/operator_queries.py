@@ -140,14 +140,14 @@ def join_mixed_key_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the training set, both folds."""
-    return Lake(spark, base_dir).training_set.agg(F.count(F.lit(1)).alias("record_count"))
+    """Rows of the training set, both folds: one for each current order."""
+    return Lake(spark, base_dir).orders.agg(F.count(F.lit(1)).alias("record_count"))
 
 
 def sink_file_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed orders written as a requested single file; rows per written file."""
-    path = f"{fresh_workspace(spark, 'one_file')}/processing/orders"
-    sinks.write_table(type_orders(Lake(spark, base_dir).order_feed), path, num_files=1)
+    """Typed orders written as a requested number of files; rows per written file."""
+    path = f"{fresh_workspace(spark, 'four_files')}/processing/orders"
+    sinks.write_table(type_orders(Lake(spark, base_dir).order_feed), path, num_files=4)
     return (spark.read.parquet(path).groupBy(F.input_file_name().alias("file"))
             .agg(F.count(F.lit(1)).alias("rows")))
 

@@ -17,7 +17,7 @@ from orderlake.operators import analytics, clean, history, merge, metrics, model
 from orderlake.plans import incremental, jobs
 from orderlake.plans.lake import Lake
 from orderlake.session import fresh_workspace, table_path
-from orderlake.sources import tables
+from orderlake.sources import tables, versions
 from orderlake.streaming import jobs as streams
 
 DEFAULT_AS_OF = "2024-06-30 23:59:59.999999"
@@ -52,17 +52,23 @@ def ingest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders: one row per order_id, latest arrival winning."""
-    return Lake(spark, base_dir).orders
+    store = f"{fresh_workspace(spark, 'merge')}/orders"
+    versions.merge_rows(Lake(spark, base_dir).order_feed, store, merge.latest_order_messages)
+    return merge.current_orders(versions.read_version(spark, store))
 
 
 def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current customers: one row per customer_id, latest export winning."""
-    return Lake(spark, base_dir).customers
+    store = f"{fresh_workspace(spark, 'merge')}/customers"
+    versions.merge_rows(Lake(spark, base_dir).customer_exports, store, merge.latest_customer_exports)
+    return merge.current_customers(versions.read_version(spark, store))
 
 
 def merge_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current products: one row per numeric product_id, latest listing winning."""
-    return Lake(spark, base_dir).products
+    store = f"{fresh_workspace(spark, 'merge')}/products"
+    versions.merge_rows(Lake(spark, base_dir).catalog_entries, store, merge.latest_catalog_entries)
+    return merge.current_products(versions.read_version(spark, store))
 
 
 def orders_as_of(spark: SparkSession, base_dir: str, instant: str = DEFAULT_AS_OF) -> DataFrame:
@@ -101,17 +107,21 @@ def join_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per order day, null date first."""
-    return metrics.daily_totals(Lake(spark, base_dir).sales_facts)
+    return metrics.daily_totals(Lake(spark, base_dir).orders)
 
 
 def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per exact category, null first."""
-    return metrics.category_totals(Lake(spark, base_dir).sales_facts)
+    lake = Lake(spark, base_dir)
+    categories = lake.products.select("product_id", "category")
+    return metrics.category_totals(lake.orders.join(categories, "product_id", "left"))
 
 
 def average_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-weighted average buyer age."""
-    return metrics.average_age(Lake(spark, base_dir).sales_facts)
+    lake = Lake(spark, base_dir)
+    ages = lake.stored_customers.select("customer_id", "age")
+    return metrics.average_age(lake.orders.join(ages, "customer_id", "left"))
 
 
 def build_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +145,7 @@ def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.top_customers_by_revenue(customer_order_summary(spark, base_dir))
+    return analytics.top_customers_by_revenue(analytics.buyer_totals(Lake(spark, base_dir).orders))
 
 
 def customer_order_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +167,7 @@ def new_vs_returning_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adult_revenue_split(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake(spark, base_dir)
-    return analytics.adult_revenue_split(lake.orders, lake.customers)
+    return analytics.adult_revenue_split(lake.orders, lake.stored_customers)
 
 
 def revenue_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +180,7 @@ def revenue_by_signup_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def signup_cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake(spark, base_dir)
-    return analytics.signup_cohort_activity(lake.orders, lake.customers)
+    return analytics.signup_cohort_activity(lake.orders, lake.stored_customers)
 
 
 def product_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,7 +253,8 @@ def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.approx_customer_spend_quantiles(customer_order_summary(spark, base_dir))
+    return analytics.approx_customer_spend_quantiles(
+        analytics.buyer_totals(Lake(spark, base_dir).orders))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,10 +384,7 @@ def score_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-fold AUC, accuracy, precision and recall of the published model."""
     result = _train(spark, base_dir)
-    lake = Lake(spark, base_dir)
-    labels = model.with_label(lake.training_set).select("order_id", "label")
-    scored = spark.read.parquet(result.predictions_path).join(labels, "order_id") \
-                  .withColumn("probability_1", F.col("probability")[1])
+    scored = jobs.read_predictions(spark, result.predictions_path, result.threshold)
     auc = model.exact_auc(scored)
     return model.classification_metrics(scored).select(
         "test_rows", "positives", F.lit(auc).cast("double").alias("auc"),

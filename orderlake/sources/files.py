@@ -45,8 +45,7 @@ def read_orders_json(spark: SparkSession, path: str | list[str], *, layout: str
     return reader.json(path).select(*schemas.ORDER_FEED.fieldNames())
 
 
-def read_customers_csv(spark: SparkSession, path: str | list[str], *,
-                       max_columns: int = 64) -> DataFrame:
+def read_customers_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Customer export rows from CSV files with a header, bound by column name.
 
     Spark's CSV reader binds a declared schema by position and takes one
@@ -55,8 +54,15 @@ def read_customers_csv(spark: SparkSession, path: str | list[str], *,
     header row is found and turned into a name-to-position map for that
     file, and values are picked by name. Fields may be quoted (RFC 4180,
     doubled quotes) and hold commas or line breaks; an empty field reads as
-    null; surrounding spaces are kept. Extra columns are ignored.
+    null; surrounding spaces are kept. Files may have any number of columns:
+    extra ones are ignored, and one that a file lacks is null in its rows. Names are
+    matched without case. A file without a header that names ``customer_id`` is an error.
     """
+    # No line has more fields than it has commas, plus one.
+    commas = F.length("value") - F.length(F.translate("value", ",", ""))
+    widest = (spark.read.option("recursiveFileLookup", "true").text(path)
+              .agg(F.max(commas)).first()[0])
+    max_columns = (widest or 0) + 1
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType())
                                for i in range(max_columns)])
     raw = (spark.read.schema(positional)
@@ -67,20 +73,19 @@ def read_customers_csv(spark: SparkSession, path: str | list[str], *,
            .csv(path)
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields")))
-    names = schemas.CUSTOMER_EXPORTS.fieldNames()
-    # A header row names every expected column; a data row cannot, because
-    # its customer_id field is a number.
+    # A header row names the customer_id column; a data row holds a number there.
     # (array_contains gives null rather than false when the array holds nulls.)
-    is_header = F.coalesce(F.forall(F.array(*[F.lit(n) for n in names]),
-                                    lambda n: F.array_contains(F.col("_fields"), n)),
-                           F.lit(False))
+    labels = F.transform("_fields", lambda f: F.lower(F.trim(F.translate(f, "\ufeff", ""))))
+    is_header = F.coalesce(F.array_contains(labels, "customer_id"), F.lit(False))
     # Each row learns its file's header through a window over the file; a
     # file with embedded line breaks is read by one task in any case.
     per_file = Window.partitionBy("_file")
     rows = (raw.withColumn("_is_header", is_header)
-               .withColumn("_header", F.first(F.when(F.col("_is_header"), F.col("_fields")),
+               .withColumn("_header", F.first(F.when(F.col("_is_header"), labels),
                                               ignorenulls=True).over(per_file))
-               .filter(~F.col("_is_header") & F.col("_header").isNotNull()))
+               .filter(~F.col("_is_header"))
+               .withColumn("_header", F.coalesce("_header", F.raise_error(F.concat(
+                   F.lit("no header row names customer_id in "), "_file")))))
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name))

@@ -82,3 +82,20 @@ def test_xml_malformed_document_fails(spark, workdir):
     write(f"{workdir}/bad/p.xml", "<products><product><product_id>1</product_id></products>")
     with pytest.raises(Exception):
         files.read_products_xml(spark, f"{workdir}/bad").collect()
+
+
+def test_csv_loses_no_file(spark, workdir):
+    # Made-up exports: one without the age column, one with other capitals, a wide one.
+    names = "customer_id,first_name,last_name,email,signup_date,age,export_file,exported_at"
+    values = ["Ann", "Lee", "a@x", "2020-01-01", "30", "a.csv", "2024-01-01T00:00:00Z"]
+    wide = ",".join(f"x{k}" for k in range(200))
+    write(f"{workdir}/c/a.csv", f"{names}\n{','.join(['1', *values])}\n")
+    write(f"{workdir}/c/b.csv", f"{names.replace(',age', '')}\n{','.join(['2', *values[:4], *values[5:]])}\n")
+    write(f"{workdir}/c/c.csv", f"{names.replace('email', 'Email')}\n{','.join(['3', *values])}\n")
+    write(f"{workdir}/c/d.csv", f"{wide},{names}\n{wide},{','.join(['4', *values])}\n")
+    got = {r["customer_id"]: r for r in files.read_customers_csv(spark, f"{workdir}/c").collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert got[2]["age"] is None and got[3]["email"] == "a@x" and got[4]["age"] == "30"
+    write(f"{workdir}/n/a.csv", ",".join(["1", *values]) + "\n")
+    with pytest.raises(Exception, match="no header row"):
+        files.read_customers_csv(spark, f"{workdir}/n").collect()
