@@ -81,3 +81,17 @@ def test_refresh_with_an_empty_catalog(spark, sf_small, workdir):
 def test_enriched_orders_keep_their_number(spark, odd_dir):
     lake = Lake(spark, odd_dir)
     assert enrich.sales_facts(lake.orders, lake.customers, lake.products).count() == lake.orders.count()
+
+
+def test_refresh_from_raw_files(spark, sf_small, workdir):
+    feed = tables.order_feed(spark, sf_small).limit(2000)
+    feed.coalesce(1).write.option("ignoreNullFields", "false").json(f"{workdir}/orders")
+    (tables.customer_exports(spark, sf_small).coalesce(1).write.option("header", "true")
+     .option("escape", '"').csv(f"{workdir}/customers"))
+    (tables.catalog_entries(spark, sf_small).drop("catalog_file").coalesce(1).write.format("xml")
+     .option("rootTag", "products").option("rowTag", "product").save(f"{workdir}/catalog"))
+    counts = {r["dataset"]: r["row_count"] for r in jobs.refresh_lake_from_files(
+        spark, f"{workdir}/orders", f"{workdir}/customers", f"{workdir}/catalog", f"{workdir}/lake",
+        layout="lines").collect()}
+    assert counts["processing/orders"] == 2000 and counts["curated/sales_report"] == 1
+    assert counts["processing/customers"] == tables.customer_exports(spark, sf_small).count()
