@@ -56,3 +56,23 @@ def training_set(orders: DataFrame, customers: DataFrame, products: DataFrame) -
         raise ValueError(f"column names clash in the training join: {sorted(clash)}")
     joined = facts.join(cust, "customer_id", "left").join(prod, "product_id", "left")
     return joined.select(*TRAINING_COLUMNS)
+
+
+def as_known_on_arrival(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Current orders with their customer and product as known when the order arrived.
+
+    ``customers`` and ``products`` hold, per key, intervals that don't overlap
+    (``history.customers_in_force``, ``history.products_in_force``), so an order meets at most
+    one row of each. Both should be stored tables: Spark then splits the orders of one buyer or
+    product over several tasks.
+    """
+    def known(rows: DataFrame, side: DataFrame, key: str, since: str) -> DataFrame:
+        side = side.withColumnRenamed(key, "_key")
+        arrived = F.col("ingested_at")
+        in_force = (F.col(since) <= arrived) & (F.col("until").isNull() | (arrived < F.col("until")))
+        return rows.join(side, (F.col(key) == F.col("_key")) & in_force, "left").drop("_key", "until")
+
+    rows = orders.select("order_id", "customer_id", "product_id", "quantity", "price", "order_date",
+                         "total_amount", "ingested_at")
+    return known(known(rows, customers, "customer_id", "exported_at"),
+                 products, "product_id", "listed_at")

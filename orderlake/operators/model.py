@@ -8,14 +8,17 @@ alphabetical, unseen categories get the next index), a ``VectorAssembler``
 and a ``LogisticRegression`` (intercept, no regularisation, 20 iterations).
 
 The label is a function of quantity and price (total = quantity * price), so
-a high AUC mostly says the model recovers that rule; callers can change the
-feature list.
+a high AUC mostly says the model recovers that rule. Callers can leave features out
+and choose what happens to rows with a missing number: ``fill`` puts in the mean,
+``skip`` leaves the row out of fitting and scoring, ``error`` fails.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -73,20 +76,40 @@ def _prepare_stage() -> SQLTransformer:
         "FROM __THIS__"))
 
 
-def build_pipeline(max_iter: int = 20) -> Pipeline:
+def logistic_regression(max_iter: int = 20, penalty: float = 0.0) -> LogisticRegression:
+    """Unfitted logistic regression with a penalty on squared coefficients."""
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
+                              regParam=penalty, elasticNetParam=0.0, fitIntercept=True,
+                              standardization=True)
+
+
+def candidates(categories: int) -> dict:
+    """Unfitted classifiers to choose from; trees need a bin for each of the categories."""
+    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5,
+                          maxBins=max(32, categories + 2), seed=DEFAULT_SEED)
+    return {"boosted_trees": trees, "logistic_0": logistic_regression(),
+            "logistic_0.01": logistic_regression(penalty=0.01),
+            "logistic_0.1": logistic_regression(penalty=0.1)}
+
+
+def build_pipeline(max_iter: int = 20, features: Sequence[str] = FEATURES,
+                   missing: str = "fill") -> Pipeline:
     """The unfitted model: prepare, impute, index, assemble, logistic regression."""
+    if missing not in ("fill", "skip", "error"):
+        raise ValueError(f"missing must be fill, skip or error, not {missing!r}")
+    numbers = [c for c in features if c in NUMERIC_FEATURES]
     imputer = Imputer(strategy="mean",
-                      inputCols=[f"{c}_value" for c in NUMERIC_FEATURES],
-                      outputCols=[f"{c}_filled" for c in NUMERIC_FEATURES])
+                      inputCols=[f"{c}_value" for c in numbers],
+                      outputCols=[f"{c}_filled" for c in numbers])
     indexer = StringIndexer(inputCol="category_filled", outputCol="category_index",
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_filled" for c in NUMERIC_FEATURES] + ["category_index"],
-        outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                            regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                            standardization=True)
-    return Pipeline(stages=[_prepare_stage(), imputer, indexer, assembler, lr])
+        inputCols=[c if c not in numbers else f"{c}_filled" if missing == "fill" else f"{c}_value"
+                   for c in features],
+        outputCol="features", handleInvalid="skip" if missing == "skip" else "error")
+    fill = [imputer] if missing == "fill" and numbers else []
+    return Pipeline(stages=[_prepare_stage(), *fill, indexer, assembler,
+                            logistic_regression(max_iter)])
 
 
 def check_two_classes(train: DataFrame) -> None:
@@ -97,10 +120,12 @@ def check_two_classes(train: DataFrame) -> None:
         raise ValueError(f"training fold needs both classes: {n} rows, {pos} positive")
 
 
-def fit(train: DataFrame, max_iter: int = 20) -> PipelineModel:
+def fit(train: DataFrame, max_iter: int = 20, features: Sequence[str] = FEATURES,
+        missing: str = "fill") -> PipelineModel:
     """Fit the pipeline on training-fold rows (with ``label``)."""
-    check_two_classes(train)
-    return build_pipeline(max_iter).fit(train)
+    numbers = [c for c in features if c in NUMERIC_FEATURES]
+    check_two_classes(train.dropna(subset=numbers) if missing == "skip" and numbers else train)
+    return build_pipeline(max_iter, features, missing).fit(train)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +30,9 @@ def _explode_failures(df: DataFrame, keys: list[str], rules) -> DataFrame:
               .select(*keys, F.col("_f.rule").alias("rule"), F.col("_f.raw_value").alias("raw_value")))
 
 
-def quarantine_orders(feed: DataFrame) -> DataFrame:
-    """One row per distinct message and broken rule, with the raw text checked."""
-    typed = type_orders(distinct_messages(feed), raw_suffix="_raw")
+def _order_rules() -> list[tuple[str, Column, Column]]:
     null_text = F.lit(None).cast("string")
-    rules = [
+    return [
         ("missing_order_id", F.col("order_id").isNull(), null_text),
         ("missing_customer_id", F.col("customer_id").isNull(), null_text),
         ("missing_product_id", F.col("product_id").isNull(), null_text),
@@ -39,7 +40,27 @@ def quarantine_orders(feed: DataFrame) -> DataFrame:
         ("bad_price", F.col("price").isNull(), F.col("price_raw")),
         ("bad_order_date", F.col("order_date").isNull(), F.col("order_date_raw")),
     ]
-    return _explode_failures(typed, ["feed_seq", "order_id"], rules)
+
+
+def quarantine_orders(feed: DataFrame) -> DataFrame:
+    """One row per distinct message and broken rule, with the raw text checked."""
+    typed = type_orders(distinct_messages(feed), raw_suffix="_raw")
+    return _explode_failures(typed, ["feed_seq", "order_id"], _order_rules())
+
+
+def checked_messages(feed: DataFrame) -> DataFrame:
+    """Distinct typed messages with their arrival day and whether they break any rule."""
+    typed = type_orders(distinct_messages(feed), raw_suffix="_raw")
+    faulty = reduce(or_, [failed for _, failed, _ in _order_rules()])
+    return (typed.withColumn("batch_date", utc_date("ingested_at")).withColumn("is_faulty", faulty)
+            .drop("quantity_raw", "price_raw", "order_date_raw"))
+
+
+def check_batches(messages: DataFrame, max_faulty_percent: int = 5) -> DataFrame:
+    """Per arrival day: messages, faulty ones, and whether few enough are faulty to publish it."""
+    return (messages.groupBy("batch_date")
+            .agg(F.count("*").alias("messages"), F.count_if("is_faulty").alias("faulty"))
+            .withColumn("published", F.col("faulty") * 100 <= F.col("messages") * max_faulty_percent))
 
 
 def _blank(c: str) -> Column:
@@ -137,9 +158,14 @@ def late_arrivals(feed: DataFrame, min_lag_days: int = 1) -> DataFrame:
     return out.filter(F.col("lag_days") > min_lag_days)
 
 
+def email_key() -> Column:
+    """The email trimmed and in lower case, by which customers are compared."""
+    return F.lower(strip_space("email"))
+
+
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     """Email keys (trimmed, lower-cased) shared by several current customers."""
-    keyed = customers.select("customer_id", F.lower(strip_space("email")).alias("email_key")) \
+    keyed = customers.select("customer_id", email_key().alias("email_key")) \
                      .filter(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
     per = keyed.groupBy("email_key").agg(
         F.countDistinct("customer_id").alias("customers"),

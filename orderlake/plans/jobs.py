@@ -13,13 +13,15 @@ Parquet and a failed step leaves earlier datasets readable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.operators import clean, enrich, merge, metrics, model, quality
 from orderlake.session import staged
 from orderlake.sources import files, sinks, tables
@@ -110,16 +112,25 @@ def read_predictions(spark: SparkSession, path: str, threshold: float) -> DataFr
             .withColumn("probability_1", F.col("probability")[1]))
 
 
+def labelled_rows(training_rows: DataFrame, threshold: float, seed: int = 42) -> DataFrame:
+    """The columns that training reads, with label and fold."""
+    needed = training_rows.select("order_id", "customer_id", "product_id", "total_amount",
+                                  "quantity", "price", "age", "category")
+    return model.with_folds(model.with_label(needed, threshold), seed)
+
+
 def train_large_order_model(spark: SparkSession, training_rows: DataFrame, curated_dir: str, *,
                             threshold: float | None = None, seed: int = 42,
-                            max_iter: int = 20) -> TrainingResult:
+                            max_iter: int = 20, features: Sequence[str] = model.FEATURES,
+                            missing: str = "fill") -> TrainingResult:
     """Fit on the training fold, score the test fold and publish predictions,
-    the model and the model report (AUC, threshold, record count)."""
+    the model and the model report (AUC, threshold, record count).
+
+    ``features`` and ``missing`` are those of ``model.build_pipeline``.
+    """
     if threshold is None:
         threshold = threshold_setting(spark)
-    needed = training_rows.select("order_id", "customer_id", "product_id", "total_amount",
-                                  "quantity", "price", "age", "category")
-    labelled = model.with_folds(model.with_label(needed, threshold), seed)
+    labelled = labelled_rows(training_rows, threshold, seed)
     # Fitting scans the rows several times (means, category counts, one pass
     # per iteration); keep them once, spilling to disk, instead of re-running
     # the joins. A lost executor recomputes its share from lineage.
@@ -127,7 +138,7 @@ def train_large_order_model(spark: SparkSession, training_rows: DataFrame, curat
     try:
         train = labelled.filter(F.col("fold") == "train")
         test = labelled.filter(F.col("fold") == "test")
-        fitted = model.fit(train, max_iter=max_iter)
+        fitted = model.fit(train, max_iter, features, missing)
         scored = model.score(fitted, test)
         predictions_path = f"{curated_dir}/predictions"
         write_table(scored.select("order_id", "customer_id", "product_id", "total_amount",
@@ -274,3 +285,82 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per (order_year, order_month) partition of a written table."""
     return (spark.read.parquet(path).groupBy("order_year", "order_month")
             .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def publish_checked_batches(feed: DataFrame, target_dir: str, max_faulty_percent: int = 5) -> DataFrame:
+    """Publish the arrival days whose messages are good enough; return one row per day.
+
+    The check is stored first (``checks``) and decides what follows: good messages of passed
+    days are merged into ``orders``, and days with too many faulty messages are kept whole in
+    ``held_back`` for repair. ``new_orders`` counts orders that no earlier published day has.
+    """
+    spark = feed.sparkSession
+    messages = staged(quality.checked_messages(feed), "messages")
+    write_table(quality.check_batches(messages, max_faulty_percent), f"{target_dir}/checks")
+    checks = spark.read.parquet(f"{target_dir}/checks")
+    decided = messages.join(checks.select("batch_date", "published"), "batch_date")
+    write_table(decided.where("NOT published").drop("published"), f"{target_dir}/held_back")
+    good = decided.where("published AND NOT is_faulty")
+    write_table(merge.latest_per_key(good, ["order_id"], merge.order_version())
+                .select(*schemas.CURRENT_ORDER_COLUMNS), f"{target_dir}/orders")
+    first_days = good.groupBy("order_id").agg(F.min("batch_date").alias("batch_date"))
+    new = first_days.groupBy("batch_date").agg(F.count("*").alias("new_orders"))
+    return (checks.join(new, "batch_date", "left")
+            .select("batch_date", "messages", "faulty", "published",
+                    F.coalesce("new_orders", F.lit(0)).cast("long").alias("new_orders")))
+
+
+def compare_features(training_rows: DataFrame, feature_lists: Sequence[Sequence[str]],
+                     treatments: Sequence[str] = ("fill", "skip"), *,
+                     threshold: float | None = None) -> DataFrame:
+    """How well the large-order model predicts with each feature list and missing treatment."""
+    spark = training_rows.sparkSession
+    if threshold is None:
+        threshold = threshold_setting(spark)
+    rows = staged(labelled_rows(training_rows, threshold), "labelled")
+    found = []
+    for features in feature_lists:
+        for missing in treatments:
+            fitted = model.fit(rows.where("fold = 'train'"), features=features, missing=missing)
+            scored = model.score(fitted, rows)
+            counts = scored.agg(F.count_if(F.col("fold") == "train"), F.count_if(F.col("fold") == "test"),
+                                F.count_if((F.col("fold") == "test") & (F.col("label") == 1))).first()
+            found.append((",".join(features), missing, *counts,
+                          model.exact_auc(scored.where("fold = 'test'"))))
+    return spark.createDataFrame(found, "features string, missing string, train_rows long, "
+                                        "test_rows long, test_positives long, auc double")
+
+
+def tune_large_order_model(training_rows: DataFrame, model_path: str, *, parts: int = 3,
+                           threshold: float | None = None) -> DataFrame:
+    """Choose among ``model.candidates`` by cross-validation and save the winner.
+
+    Features are prepared once from the training fold. Each candidate is fitted on all parts
+    of that fold but one and judged on the one left out. Only the winner, fitted again on the
+    whole training fold, meets the test fold.
+    """
+    spark = training_rows.sparkSession
+    if threshold is None:
+        threshold = threshold_setting(spark)
+    rows = staged(labelled_rows(training_rows, threshold), "labelled")
+    train = rows.where("fold = 'train'")
+    model.check_two_classes(train)
+    preparation = Pipeline(stages=model.build_pipeline().getStages()[:-1]).fit(train)
+    prepared = staged(preparation.transform(rows).select("fold", "bucket", "label", "features"),
+                      "features")
+    known = prepared.where("fold = 'train'")
+    part = F.col("bucket") % parts
+    candidates = model.candidates(rows.select("category").distinct().count())
+    means = {}
+    for name, classifier in candidates.items():
+        areas = [model.exact_auc(model.score(classifier.fit(known.where(part != i)),
+                                             known.where(part == i))) for i in range(parts)]
+        means[name] = None if None in areas else sum(areas) / parts
+    chosen = min(means, key=lambda name: (-(means[name] or 0), name))
+    best = candidates[chosen].fit(known)
+    PipelineModel(stages=[*preparation.stages, best]).write().overwrite().save(model_path)
+    area = model.exact_auc(model.score(best, prepared.where("fold = 'test'")))
+    return spark.createDataFrame(
+        [(name, mean, name == chosen, area if name == chosen else None)
+         for name, mean in means.items()],
+        "candidate string, mean_auc double, chosen boolean, test_auc double")

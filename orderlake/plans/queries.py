@@ -13,10 +13,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import analytics, clean, history, merge, metrics, model, quality
+from orderlake.operators import (analytics, buyers, clean, enrich, history, merge, metrics, model,
+                                 quality)
 from orderlake.plans import incremental, jobs
 from orderlake.plans.lake import Lake
-from orderlake.session import fresh_workspace, table_path
+from orderlake.session import fresh_workspace, staged, table_path
 from orderlake.sources import tables, versions
 from orderlake.streaming import jobs as streams
 
@@ -91,6 +92,11 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.product_price_history(Lake(spark, base_dir).catalog_entries)
 
 
+def product_category_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every category of each product with its validity interval."""
+    return history.product_category_history(Lake(spark, base_dir).catalog_entries)
+
+
 # ------------------------------------------------------------------- joins
 
 def join_sales_facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,6 +109,14 @@ def join_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return Lake(spark, base_dir).training_set
 
 
+def point_in_time_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders with customer and product as known when the order arrived."""
+    lake = Lake(spark, base_dir)
+    return enrich.as_known_on_arrival(
+        lake.orders, staged(history.customers_in_force(lake.customer_exports), "customers"),
+        staged(history.products_in_force(lake.catalog_entries), "products"))
+
+
 # ----------------------------------------------------------------- metrics
 
 def daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,6 +175,22 @@ def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.customers_without_orders(lake.orders, lake.customers)
 
 
+def customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buyer."""
+    return buyers.rfm_scores(Lake(spark, base_dir).orders)
+
+
+def customer_first_90_day_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue in the first 90 days after signup, by signup month."""
+    lake = Lake(spark, base_dir)
+    return buyers.early_revenue_by_cohort(lake.orders, lake.customers)
+
+
+def customer_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer numbers grouped by shared email addresses."""
+    return buyers.identity_groups(Lake(spark, base_dir).customer_exports)
+
+
 def new_vs_returning_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.new_vs_returning_daily(Lake(spark, base_dir).orders)
 
@@ -391,6 +421,18 @@ def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
         "accuracy", "precision", "recall")
 
 
+def compare_large_order_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC of the large-order model with and without quantity, filling or skipping nulls."""
+    without_quantity = [f for f in model.FEATURES if f != "quantity"]
+    return jobs.compare_features(Lake(spark, base_dir).training_set, [model.FEATURES, without_quantity])
+
+
+def tune_large_order_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated AUC of each candidate model, and the winner's on the test fold."""
+    return jobs.tune_large_order_model(Lake(spark, base_dir).training_set,
+                                       f"{fresh_workspace(spark, 'tune')}/curated/model")
+
+
 # ----------------------------------------------------------------- refresh
 
 def refresh_lake(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,6 +447,12 @@ def write_orders_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.partition_row_counts(spark, path)
 
 
+def publish_checked_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Check each day of arriving orders and publish the good ones; one row per day."""
+    return jobs.publish_checked_batches(Lake(spark, base_dir).order_feed,
+                                        f"{fresh_workspace(spark, 'checked')}/current")
+
+
 # -------------------------------------------------------- incremental ingest
 
 def resume_orders_ingest(spark: SparkSession, base_dir: str, files_per_run: int = 5000) -> DataFrame:

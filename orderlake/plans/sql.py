@@ -420,6 +420,76 @@ SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, price,
        listed_at AS valid_from, lead(listed_at) OVER w AS valid_to,
        lead(1) OVER w IS NULL AS is_current
 FROM v WINDOW w AS (PARTITION BY product_id ORDER BY pos)""")
+PRODUCT_CATEGORY_HISTORY_SQL = _q("""
+WITH o AS (
+  SELECT *, row_number() OVER w AS pos, lag(category) OVER w AS previous
+  FROM typed_products WHERE product_id IS NOT NULL
+  WINDOW w AS (PARTITION BY product_id ORDER BY listed_at, catalog_file NULLS FIRST,
+               product_id_raw NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST,
+               price_raw NULLS FIRST)),
+v AS (SELECT * FROM o WHERE pos = 1 OR category IS DISTINCT FROM previous)
+SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, category,
+       listed_at AS valid_from, lead(listed_at) OVER w AS valid_to,
+       lead(1) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY product_id ORDER BY pos)""")
+POINT_IN_TIME_TRAINING_SET_SQL = _q("""
+WITH c AS (
+  SELECT * FROM (
+    SELECT o.order_id, e.age, e.signup_date, e.is_adult, e.exported_at,
+           row_number() OVER (PARTITION BY o.order_id ORDER BY e.exported_at DESC,
+             export_file DESC NULLS LAST, first_name DESC NULLS LAST,
+             last_name DESC NULLS LAST, email DESC NULLS LAST,
+             signup_date_raw DESC NULLS LAST, age_raw DESC NULLS LAST) AS rn
+    FROM current_orders o JOIN typed_customers e
+      ON o.customer_id = e.customer_id AND e.exported_at <= o.ingested_at) WHERE rn = 1),
+p AS (
+  SELECT * FROM (
+    SELECT o.order_id, e.category, e.price AS list_price, e.is_premium, e.listed_at,
+           row_number() OVER (PARTITION BY o.order_id ORDER BY e.listed_at DESC,
+             catalog_file DESC NULLS LAST, product_id_raw DESC NULLS LAST,
+             product_name DESC NULLS LAST, e.category DESC NULLS LAST,
+             e.price_raw DESC NULLS LAST) AS rn
+    FROM current_orders o JOIN typed_products e
+      ON o.product_id = e.product_id AND e.listed_at <= o.ingested_at) WHERE rn = 1)
+SELECT order_id, customer_id, product_id, quantity, price, order_date, total_amount, ingested_at,
+       age, signup_date, is_adult, exported_at, p.category, list_price, is_premium, listed_at
+FROM current_orders LEFT JOIN c USING (order_id) LEFT JOIN p USING (order_id)""")
+CUSTOMER_RFM_SCORES_SQL = _q("""
+WITH b AS (
+  SELECT customer_id, max(order_date) AS last_date, count(*) AS frequency,
+         coalesce(sum(total_amount), 0) AS monetary
+  FROM current_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY customer_id),
+w AS (SELECT *, count(*) OVER () AS n, max(last_date) OVER () AS latest,
+             rank() OVER (ORDER BY last_date) - 1 AS less_recent,
+             rank() OVER (ORDER BY frequency) - 1 AS less_often,
+             rank() OVER (ORDER BY round(monetary, 2)) - 1 AS less_spent
+      FROM b)
+SELECT customer_id, CAST(latest - last_date AS INTEGER) AS recency_days, frequency, monetary,
+       CAST(1 + 5 * less_recent // n AS INTEGER) AS recency_score,
+       CAST(1 + 5 * less_often // n AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * less_spent // n AS INTEGER) AS monetary_score
+FROM w""")
+CUSTOMER_FIRST_90_DAY_REVENUE_SQL = _q("""
+WITH c AS (SELECT customer_id, signup_date FROM current_customers WHERE signup_date IS NOT NULL)
+SELECT strftime(c.signup_date, '%Y-%m') AS cohort, count(DISTINCT c.customer_id) AS customers,
+       count(DISTINCT o.customer_id) AS buyers, sum(total_amount) AS revenue,
+       sum(total_amount) / count(DISTINCT o.customer_id) AS revenue_per_buyer
+FROM c LEFT JOIN current_orders o ON o.customer_id = c.customer_id
+  AND o.order_date - c.signup_date BETWEEN 0 AND 89
+GROUP BY 1""")
+PUBLISH_CHECKED_BATCHES_SQL = _q("""
+WITH m AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS batch_date, order_id,
+         order_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR quantity IS NULL
+           OR price IS NULL OR order_date IS NULL AS is_faulty
+  FROM (SELECT *, row_number() OVER (PARTITION BY feed_seq) AS rn FROM typed_orders) WHERE rn = 1),
+b AS (SELECT batch_date, count(*) AS messages, count(*) FILTER (is_faulty) AS faulty,
+             count(*) FILTER (is_faulty) <= 0.05 * count(*) AS published
+      FROM m GROUP BY batch_date),
+f AS (SELECT order_id, min(batch_date) AS batch_date
+      FROM m JOIN b USING (batch_date) WHERE published AND NOT is_faulty GROUP BY order_id)
+SELECT b.*, (SELECT count(*) FROM f WHERE f.batch_date = b.batch_date) AS new_orders FROM b""")
 WRITE_ORDERS_PARTITIONED_SQL = _q("""
 SELECT order_year, order_month, count(*) AS row_count FROM current_orders
 GROUP BY order_year, order_month""")
@@ -519,6 +589,11 @@ ORACLE_SQL: dict[str, str] = {
     "category_variants": CATEGORY_VARIANTS_SQL,
     "split_train_test": SPLIT_TRAIN_TEST_SQL,
     "index_category": INDEX_CATEGORY_SQL,
+    "product_category_history": PRODUCT_CATEGORY_HISTORY_SQL,
+    "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "customer_first_90_day_revenue": CUSTOMER_FIRST_90_DAY_REVENUE_SQL,
+    "publish_checked_batches": PUBLISH_CHECKED_BATCHES_SQL,
     "write_orders_partitioned": WRITE_ORDERS_PARTITIONED_SQL,
     "resume_orders_ingest": RESUME_ORDERS_INGEST_SQL,
     "stream_ingest_orders": DISTINCT_MESSAGES_SQL,

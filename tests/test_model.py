@@ -10,6 +10,8 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from orderlake.operators import model
+from orderlake.plans import jobs, queries
+from orderlake.plans.lake import Lake
 
 
 def test_folds_do_not_depend_on_partitioning(spark):
@@ -86,3 +88,34 @@ def test_fit_score_reload(spark, workdir):
     for r in feats[:20]:
         z = terms["intercept"] + sum(terms[n] * v for n, v in zip(model.FEATURES, r["features"]))
         assert by_id[r["order_id"]] == pytest.approx(1 / (1 + math.exp(-z)), rel=1e-9)
+
+
+def test_compare_features_skips_or_fills(spark, sf_small):
+    found = {(r.features, r.missing): r
+             for r in queries.compare_large_order_features(spark, sf_small).collect()}
+    assert len(found) == 4
+    for (features, missing), r in found.items():
+        assert r.auc > (0.9 if "quantity" in features else 0.75)
+        filled = found[features, "fill"]
+        assert (r.train_rows < filled.train_rows) == (missing == "skip")
+    rows = Lake(spark, sf_small).training_set
+    for features in (["quantity", "price", "age", "category_index"], ["price", "age", "category_index"]):
+        complete = model.with_folds(rows).dropna(subset=features[:-1]).where("fold = 'test'").count()
+        assert found[",".join(features), "skip"].test_rows == complete
+
+
+def test_missing_error_fails_on_a_null(spark, sf_small):
+    rows = model.with_label(Lake(spark, sf_small).training_set)
+    with pytest.raises(Exception, match="null"):
+        model.fit(rows, missing="error")
+
+
+def test_tuning_saves_the_best_candidate(spark, sf_small, workdir):
+    rows = Lake(spark, sf_small).training_set
+    found = jobs.tune_large_order_model(rows, f"{workdir}/model").collect()
+    best = max(found, key=lambda r: r.mean_auc)
+    assert [r.candidate for r in found if r.chosen] == [best.candidate]
+    assert best.test_auc > 0.9 and all(r.test_auc is None for r in found if not r.chosen)
+    test = model.with_folds(model.with_label(rows)).where("fold = 'test'")
+    again = model.exact_auc(model.score(PipelineModel.load(f"{workdir}/model"), test))
+    assert abs(again - best.test_auc) < 1e-9
