@@ -1,7 +1,8 @@
 """Typing of landed rows into the processing tables.
 
 Each function keeps one output row per input row (repeats stay) and keeps
-identifiers and free text exactly as landed.
+identifiers and free text exactly as landed. Columns that a table does not
+declare pass through unchanged, after the declared ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from orderlake.functions import (
 )
 
 
+def _undeclared(df: DataFrame, columns: list[str]) -> list[str]:
+    """Quoted names of the columns of ``df`` that are none of ``columns``."""
+    declared = {c.lower() for c in columns}
+    return [f"`{c.replace('`', '``')}`" for c in df.columns if c.lower() not in declared]
+
+
 def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
     """Type order messages: quantity, price, order date, total and date parts.
 
@@ -29,6 +36,7 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
     """
     raw = [F.col(c).alias(c + raw_suffix) for c in ("quantity", "price", "order_date")] \
         if raw_suffix else []
+    others = _undeclared(feed, schemas.ORDER_COLUMNS)
     # Parse each number once into its own column; the typed values refer to it
     # more than once, so Spark keeps this projection instead of inlining it.
     parsed = feed.select(
@@ -36,7 +44,7 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
         decimal_text_to_double("quantity").alias("_quantity_value"),
         decimal_text_to_double("price").alias("price"),
         strict_date("order_date").alias("order_date"),
-        "channel", "note", "source_file", "ingested_at", *raw,
+        "channel", "note", "source_file", "ingested_at", *others, *raw,
     )
     typed = parsed.withColumn("quantity", truncate_to_int("_quantity_value")).drop("_quantity_value")
     typed = typed.withColumns({
@@ -46,7 +54,7 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
         "order_day": F.dayofmonth("order_date"),
     })
     extra = [c + raw_suffix for c in ("quantity", "price", "order_date")] if raw_suffix else []
-    return typed.select(*schemas.ORDER_COLUMNS, *extra)
+    return typed.select(*schemas.ORDER_COLUMNS, *others, *extra)
 
 
 def type_customers(exports: DataFrame, *, adult_age: int = 18,
@@ -54,17 +62,18 @@ def type_customers(exports: DataFrame, *, adult_age: int = 18,
     """Type customer export rows: signup date and year, age, full name, adult flag."""
     raw = [F.col(c).alias(c + raw_suffix) for c in ("signup_date", "age")] \
         if raw_suffix else []
+    others = _undeclared(exports, schemas.CUSTOMER_COLUMNS)
     typed = exports.select(
         "customer_id", "first_name", "last_name", "email",
         strict_date("signup_date").alias("signup_date"),
         decimal_text_to_double("age").alias("_age_value"),
-        "export_file", "exported_at", *raw,
+        "export_file", "exported_at", *others, *raw,
     ).withColumn("age", truncate_to_int("_age_value")).drop("_age_value").withColumns({
         "full_name": full_name("first_name", "last_name"),
         "signup_year": F.year("signup_date"),
     }).withColumn("is_adult", adult_flag("age", adult_age))
     extra = [c + raw_suffix for c in ("signup_date", "age")] if raw_suffix else []
-    return typed.select(*schemas.CUSTOMER_COLUMNS, *extra)
+    return typed.select(*schemas.CUSTOMER_COLUMNS, *others, *extra)
 
 
 def type_products(catalog: DataFrame, *, premium_price: float = 10.0,
@@ -72,11 +81,12 @@ def type_products(catalog: DataFrame, *, premium_price: float = 10.0,
     """Type catalog rows: numeric product id, finite price, premium flag."""
     raw = [F.col(c).alias(c + raw_suffix) for c in ("product_id", "price")] \
         if raw_suffix else []
+    others = _undeclared(catalog, schemas.PRODUCT_COLUMNS)
     typed = catalog.select(
         digits_to_long("product_id").alias("product_id"),
         "product_name", "category",
         decimal_text_to_double("price").alias("price"),
-        "catalog_file", "listed_at", *raw,
+        "catalog_file", "listed_at", *others, *raw,
     ).withColumn("is_premium", premium_flag("price", premium_price))
     extra = [c + raw_suffix for c in ("product_id", "price")] if raw_suffix else []
-    return typed.select(*schemas.PRODUCT_COLUMNS, *extra)
+    return typed.select(*schemas.PRODUCT_COLUMNS, *others, *extra)

@@ -168,8 +168,8 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     keyed = customers.select("customer_id", email_key().alias("email_key")) \
                      .filter(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
     per = keyed.groupBy("email_key").agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.sort_array(F.collect_set("customer_id")).alias("customer_ids"))
+        F.count("customer_id").alias("customers"),
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
     return per.filter(F.col("customers") >= 2)
 
 

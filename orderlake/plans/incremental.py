@@ -111,8 +111,13 @@ def ingest_next_files(spark: SparkSession, feed: DataFrame, target: str,
     return run
 
 
-def catch_up(spark: SparkSession, feed: DataFrame, target: str, files_per_run: int) -> int:
-    """Run until no file is pending; returns the number of runs made."""
+def catch_up(spark: SparkSession, feed: DataFrame, target: str,
+             files_per_run: int | None = None) -> int:
+    """Run until no file is pending; returns the number of runs made.
+
+    Every run reads the feed, so by default one run takes all pending files. Set
+    ``files_per_run`` only where a failed run must not cost more than that.
+    """
     runs = 0
     while ingest_next_files(spark, feed, target, files_per_run):
         runs += 1

@@ -455,8 +455,9 @@ def publish_checked_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- incremental ingest
 
-def resume_orders_ingest(spark: SparkSession, base_dir: str, files_per_run: int = 5000) -> DataFrame:
-    """Ingest landed order files in resumable runs of at most ``files_per_run`` files."""
+def resume_orders_ingest(spark: SparkSession, base_dir: str,
+                         files_per_run: int | None = None) -> DataFrame:
+    """Ingest landed order files in resumable runs: all pending files, or ``files_per_run``."""
     target = f"{fresh_workspace(spark, 'orders_incremental')}/processing/orders_incremental"
     feed = Lake(spark, base_dir).order_feed
     incremental.catch_up(spark, feed, target, files_per_run)
@@ -527,9 +528,16 @@ def stream_category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages, orders and revenue per hour of arrival."""
+    """Messages, orders and revenue per hour of arrival; the feed's end closes the last hours."""
     sink, ck = _stream_dirs(spark, "stream_hourly_arrivals")
-    streams.hourly_arrivals_stream(_orders_stream(spark, base_dir), sink, ck)
+    marks = f"{ck}-marks"
+    source = streams.with_closing_marks(_orders_stream(spark, base_dir), marks)
+    streams.hourly_arrivals_stream(source, sink, ck)
+    end = Lake(spark, base_dir).order_feed.agg(F.max("ingested_at") + F.expr("INTERVAL 2 DAYS"))
+    instant = end.first()[0]
+    if instant is not None:
+        streams.write_closing_mark(spark, marks, instant)
+        streams.hourly_arrivals_stream(source, sink, ck)
     return streams.read_hourly_arrivals(spark, sink)
 
 

@@ -115,3 +115,13 @@ def test_type_products(spark):
            for r in type_products(catalog(spark, rows)).collect()]
     assert out == [(100123, 24.99, True), (None, None, False), (7, 9.99, False),
                    (8, 10.0, True), (9, None, False)]
+
+
+def test_undeclared_columns_pass_through(spark):
+    landed = feed(spark, [order(1, 5)]).selectExpr("' a ' AS `gift note`", "*", "'x' AS order_year")
+    typed = type_orders(landed, raw_suffix="_raw")
+    assert typed.columns[-4:] == ["gift note", "quantity_raw", "price_raw", "order_date_raw"]
+    row = typed.first()
+    assert row["gift note"] == " a " and row["order_year"] == 2024
+    assert type_customers(exports(spark, [customer(1)]).selectExpr("*", "1 AS tier")).first()["tier"] == 1
+    assert type_products(catalog(spark, [product("7")]).selectExpr("*", "2 AS shelf")).first()["shelf"] == 2
