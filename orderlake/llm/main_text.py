@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,11 @@ ASIDE_WORDS = re.compile(r"""(?xi)(?:^|[\s_-])(?:ads?|adverts?|advertisement|adv
     login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|
     popup|promos?|promoted|promotion|recommended|related|replies|respond|share|sharing|sidebar|
     signup|skip|social|sponsor|sponsored|subscribe|subscription|toolbar|widgets?)(?=$|[\s_-])""")
+#: Class names that tell what a region has or lacks, not what it is.
+TRAITS = re.compile(r"(?i)(?<![\w-])(?:has|no|with|without)-[\w-]+")
 MAIN = frozenset(("article", "main"))
+#: A region with this share of the page's good text is a wrapper of the page, not set aside.
+WRAPPER = 0.9
 
 #: A block with this many characters can be decided by its words.
 SHORT, LONG = 70, 200
@@ -57,7 +62,8 @@ MOST_LINKS = 0.5
 
 MARKUP = re.compile(rf"""(?xis)
     <!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z) | <[!?][^>]*>? |
-    <({SILENT})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:/>|>.*?(?:</\1\s*>|\Z)) |
+    <(?:svg|math)\b(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/> |
+    <({SILENT})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z) |
     <(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)> """)
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 SPACE = re.compile(r"\s+")
@@ -69,7 +75,7 @@ GOOD, BAD, OPEN = 1, -1, 0
 class Block:
     text: str
     linked: int
-    aside: bool
+    aside: tuple[int, ...]  # numbers of the regions set aside that it is in
     main: int  # number of the main region it is in, 0 outside of any
     heading: bool
 
@@ -77,8 +83,8 @@ class Block:
 def split_blocks(page: str) -> list[Block]:
     """Blocks of text in page order, white space folded, character references decoded."""
     blocks: list[Block] = []
-    # Open elements: name, whether they are set aside, and the main region they are in.
-    stack: list[tuple[str, bool, int]] = []
+    # Open elements: name, regions set aside and the main region they are in.
+    stack: list[tuple[str, tuple[int, ...], int]] = []
     words: list[str] = []
     linked = regions = links = 0
 
@@ -86,7 +92,7 @@ def split_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(words))).strip()
         if text:
-            _, aside, main = stack[-1] if stack else ("", False, 0)
+            _, aside, main = stack[-1] if stack else ("", (), 0)
             blocks.append(Block(text, linked, aside, main, heading))
         words.clear()
         linked = 0
@@ -120,20 +126,37 @@ def split_blocks(page: str) -> list[Block]:
         elif name not in VOID:
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()  # its end tag may be left out
-            _, aside, main = stack[-1] if stack else ("", False, 0)
+            _, aside, main = stack[-1] if stack else ("", (), 0)
             marks = " ".join("".join(m) for m in NAMES.findall(tag[4] or ""))
             if name in MAIN and not main:
                 regions += 1
                 main = regions
+                if main == 1:  # later ones may be comments or teasers
+                    aside = ()
             # A header is part of an article, but stands apart elsewhere.
-            aside = aside or name in ASIDE or name == "header" and not main or (
-                name not in ("html", "body", *MAIN) and bool(marks) and bool(ASIDE_WORDS.search(marks)))
+            if name in ASIDE or name == "header" and not main or (
+                    name not in ("html", "body", *MAIN) and ASIDE_WORDS.search(TRAITS.sub("", marks))):
+                aside = (*aside, tag.start())
             stack.append((name, aside, main))
     add(page[last:] if not page[last:].lstrip().startswith("<") else "")
     close()
     return blocks
 
 
+def free_wrappers(blocks: list[Block]) -> None:
+    """Take back the mark of regions that hold nearly all good text of a page without an article."""
+    if any(b.main for b in blocks) or not any(b.aside for b in blocks):
+        return
+    held: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        if judge(replace(block, aside=())) == GOOD:
+            total += len(block.text)
+            held.update(dict.fromkeys(block.aside, len(block.text)))
+    for block in blocks:
+        block.aside = tuple(r for r in block.aside if not total or held[r] < WRAPPER * total)
+
+
 def judge(block: Block) -> int:
     """First pass: good, bad or still open."""
     size = len(block.text)
@@ -151,6 +174,7 @@ def judge(block: Block) -> int:
 def main_text(page: str | None) -> str:
     """The main text of a page, blocks parted by an empty line; empty if there is none."""
     blocks = split_blocks(page or "")
+    free_wrappers(blocks)
     labels = [judge(b) for b in blocks]
     kept = []
     for k, block in enumerate(blocks):

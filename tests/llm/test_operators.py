@@ -250,6 +250,16 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("<p") == main_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['<form id="f">{}</form>', '<div class="layout has-sidebar">{}</div>',
+                                     '<div class="no-comments">{}</div>', '<div class="widget">{}</div>',
+                                     '<svg viewBox="0 0 1 1"/>{}<svg><path d="M0"/></svg>'])
+@pytest.mark.parametrize("inner", ["<article>{}</article>", "<div>{}</div>"])
+def test_wrapped_pages_keep_their_text(wrapper, inner):
+    text = "The text of the page is here for all who like it, and it is as long as it has to be."
+    page = wrapper.format("<nav>Home</nav>" + inner.format(f"<p>{text}</p>"))
+    assert main_text.main_text(f"<body>{page}</body>") == text
+
+
 def test_surrogates_keep_form_and_stay_distinct(spark):
     text = ("Mail Ana.Ruiz@mail.example.com or ana.ruiz@mail.example.com, call +1 (743) 555-0124, "
             "Mrs. Maria Lopez; 10.20.30.40, 4785 3805 9239 1139 = 4785380592391139")
