@@ -30,6 +30,17 @@ TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "
           "Mlle", "Señor", "Señora", "Señorita", "Sr", "Sra", "Don", "Doña", "господин", "госпожа")
 #: A word with a capital, or of a script without capitals.
 NAME = r"[^\W\d_a-zß-öø-ÿа-яё][^\W\d_]*"
+#: Dates have as many digits as short phone numbers.
+DATE = r"(?:\d{1,2}(?P<day_sign>[./-])\d{1,2}(?P=day_sign)\d{2,4}|\d{4}(?P<year_sign>[./-])\d{1,2}(?P=year_sign)\d{1,2})(?![./-]?\d)"
+#: Phone numbers have 7 to 15 digits.
+PHONES = (
+    r"\+\d(?:[ ./()-]{0,2}\d){6,14}",  # with a country code
+    r"\(?0\d(?:[ ./()-]{0,3}\d){5,13}",  # with a leading 0
+    r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}",
+    r"(?=(?:[ .-]?\d){7})\d{2,4}(?:[ .-]\d{2,4}){2,4}",
+    r"\d{3}-\d{4}",
+    r"[2-9]\d{2}[2-9]\d{6}|[6-9]\d{8}",  # North American and Spanish ones in one piece
+)
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": r"""(?i:\b(?:token|secret|password|passwd|pwd|api[_-]?key|access[_-]?key)\b["']?"""
@@ -39,7 +50,7 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])",
+    "phone": rf"(?<![\w.+])(?!{DATE})(?:{'|'.join(PHONES)})(?![\w-])",
     "name": rf"\b(?:{'|'.join(TITLES)})\b\.?[ ](?P<name_value>{NAME}(?:[ '-]{NAME}){{0,2}})",
 }
 ENTITIES = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
@@ -131,7 +142,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         last = (int(digits[-1]) - check_digit(digits[:-1]) + check_digit(first)) % 10
         return refill(value, f"{first}{last}")
     if kind in ("phone", "social"):
-        prefix = re.match(r"\+\d{1,3}(?=[ .(-])", value)
+        prefix = re.match(r"\+\d{1,3}(?=[ ./(-])|\(?0" if kind == "phone" else "", value)
         start = prefix.end() if prefix else 0
         return value[:start] + refill(value[start:], disguise(re.sub(r"\D", "", value[start:]), own))
     if kind == "email":

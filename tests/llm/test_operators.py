@@ -260,6 +260,22 @@ def test_wrapped_pages_keep_their_text(wrapper, inner):
     assert main_text.main_text(f"<body>{page}</body>") == text
 
 
+# Made-up numbers in the forms of several countries.
+@pytest.mark.parametrize("number", [
+    "+14155550123", "4155550123", "+49 30 1234567", "030 1234567", "06 12 34 56 78", "+33 6 12 34 56 78",
+    "06.12.34.56.78", "+49 (0)30 1234567", "(030) 1234567", "030/1234567", "612 34 56 78", "612345678",
+    "(415) 555-0123", "+1 (555) 123-4567", "555-0123"])
+def test_phone_numbers_of_several_countries(number):
+    new, found = surrogates.replace_entities(f"Call {number}, or write.", b"key")
+    assert [f["kind"] for f in found] == ["phone"] and number not in new
+    assert [c for c in new if not c.isdigit()] == [c for c in f"Call {number}, or write." if not c.isdigit()]
+
+
+def test_dates_and_amounts_are_no_phone_numbers():
+    text = "On 2024-01-15, 01.02.2024 and 05/12/2023 10:30 it was 0.12345678 or 1234567."
+    assert surrogates.replace_entities(text, b"key") == (text, [])
+
+
 def test_surrogates_keep_form_and_stay_distinct(spark):
     text = ("Mail Ana.Ruiz@mail.example.com or ana.ruiz@mail.example.com, call +1 (743) 555-0124, "
             "Mrs. Maria Lopez; 10.20.30.40, 4785 3805 9239 1139 = 4785380592391139")
