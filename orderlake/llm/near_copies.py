@@ -2,11 +2,11 @@
 
 Each run follows one path per text: it samples a 5-gram that similar texts are likely to
 share (the smallest under the run's hash), and texts that chose the same one meet. Sets
-that are still large are split again on the next sampled 5-gram; small sets are compared
-pair by pair. Runs are repeated until a pair at the threshold is missed less often than the
-target recall allows. Texts that agree on a whole path and are still many are a dense group:
-it is compared in small parts that all hold the group's first text, so every task stays
-small and the group stays linked.
+that are still large are split again on the next sampled 5-gram, to the end of the path. Runs are
+repeated until a pair at the threshold is missed less often than the target recall allows.
+All pairs of a set are compared: a large one is dealt into blocks, and each block meets every
+other. A pair that shares sets in several runs is compared in the first of them only, so a
+task can count similar texts and needs to write no more links than hold them together.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ THRESHOLD = 0.8
 RECALL = 0.999
 #: Sampled 5-grams on a path.
 DEPTH = 3
-#: Texts compared pair by pair in one set.
+#: Sets of up to this many texts aren't split further.
 SMALL = 40
+#: A block of a set has about this many texts and 5-grams at most.
+BLOCK_TEXTS = 4_000
+BLOCK_GRAMS = 1_000_000
 #: Sets whose texts agree on fewer of the sampled 5-grams than this aren't compared in full.
 #: At the threshold, a pair falls below it once in tens of thousands of times.
 LEAST_AGREEMENT = 0.45
@@ -72,137 +75,165 @@ def sketch_texts(docs: DataFrame, runs: int) -> DataFrame:
 
 
 def path_keys(texts: DataFrame, runs: int) -> DataFrame:
-    """Rows (text, k1 to k3): the sets a text belongs to at each depth of each run."""
+    """Rows (text, set_size, run, k1 to k3): the sets a text belongs to at each depth of each run."""
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sample = np.frombuffer(b"".join(frame["sample"]), "<u4").reshape(-1, runs, DEPTH)
             key = np.broadcast_to(np.arange(runs, dtype=np.uint64), sample.shape[:2])
-            out = {"text": np.repeat(frame["text"].to_numpy(), runs)}
+            out = {"text": np.repeat(frame["text"].to_numpy(), runs),
+                   "set_size": np.repeat(frame["set_size"].to_numpy(), runs),
+                   "run": np.tile(np.arange(runs), len(frame))}
             for depth in range(DEPTH):
                 key = mix(key * np.uint64(0x9E3779B97F4A7C15) + sample[:, :, depth] + np.uint64(1))
                 out[f"k{depth + 1}"] = key.ravel().view(np.int64)
             yield pd.DataFrame(out)
 
-    return map_frames(texts, walk, "text long, " + ", ".join(f"k{d + 1} long" for d in range(DEPTH)))
+    return map_frames(texts, walk, "text long, set_size long, run int, "
+                      + ", ".join(f"k{d + 1} long" for d in range(DEPTH)))
 
 
-def small_sets(paths: DataFrame) -> DataFrame:
-    """Rows (bucket, text, dense): split the sets of each run until they are small.
+def final_sets(paths: DataFrame) -> DataFrame:
+    """Rows (text, run, home, blocks): the set a text ends in, split until it is small or the path ends.
 
-    Parts of a set that stayed large to the end are dense.
+    Texts that are alone in a run have no row for it.
     """
     found, rest = [], staged(paths, "paths")
+    blocks = F.least("n", F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("grams") / BLOCK_GRAMS)))
     for depth in range(1, DEPTH + 1):
         key = f"k{depth}"
-        sizes = staged(rest.groupBy(key).agg(F.count("*").alias("n"), F.min("text").alias("first"))
+        sizes = staged(rest.groupBy(key).agg(F.count("*").alias("n"), F.sum("set_size").alias("grams"))
                        .where("n > 1"), "set-sizes")
         met = rest.join(sizes, key)
-        found.append(met.where(F.col("n") <= SMALL)
-                     .select(F.col(key).alias("bucket"), "text", F.lit(False).alias("dense")))
-        rest = met.where(F.col("n") > SMALL)
+        done = met if depth == DEPTH else met.where(F.col("n") <= SMALL)
+        found.append(done.select("text", "run", F.col(key).alias("home"), blocks.cast("int").alias("blocks")))
         if depth < DEPTH:
-            rest = staged(rest.drop(key, "n", "first"), "large-sets")
-    parts = F.ceil(F.col("n") / F.lit(SMALL))
-    part = F.pmod(F.xxhash64("text", key), parts)
-    found.append(rest.select(F.xxhash64(key, part).alias("bucket"), "text",
-                             F.lit(True).alias("dense")))
-    found.append(sizes.where(F.col("n") > SMALL)
-                 .select(key, "first", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-                         .alias("part"))
-                 .select(F.xxhash64(key, "part").alias("bucket"), F.col("first").alias("text"),
-                         F.lit(True).alias("dense")))
+            rest = staged(met.where(F.col("n") > SMALL).drop(key, "n", "grams"), "large-sets")
     members = found[0]
     for more in found[1:]:
         members = members.unionByName(more)
     return members
 
 
-def likely_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Rows (texts, dense): lists of texts that met and agree on enough samples, each list once."""
+def meetings(members: DataFrame) -> DataFrame:
+    """Rows (bucket, run, text, block, within): each two blocks of a set meet in one bucket.
+
+    Texts of one block are compared with each other where ``within`` holds, in one bucket too.
+    """
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    return (members.withColumn("block", F.pmod(F.xxhash64("text"), "blocks").cast("int"))
+            .withColumn("other", F.explode(other))
+            .select(F.xxhash64("home", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"),
+                    "run", "text", "block",
+                    (F.col("other") == (F.col("block") + 1) % F.col("blocks")).alias("within")))
+
+
+def gather(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per bucket with a list of each column, all in the same order."""
+    return (rows.groupBy("bucket", "run").agg(F.collect_list(F.struct(*columns)).alias("m"))
+            .select("run", *[F.col(f"m.{c}").alias(c) for c in columns]))
+
+
+def first_meetings(homes: np.ndarray, run: int, block: np.ndarray, within: np.ndarray
+                   ) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of a bucket, the later ones it is to be compared with here."""
+    homes = np.ascontiguousarray(homes[:, :run].T)
+    for k in range(len(block) - 1):
+        new = np.full(len(block) - k - 1, True) if within[k] else block[k + 1:] != block[k]
+        for home in homes:
+            new &= home[k + 1:] != home[k]
+        yield k, np.flatnonzero(new) + k + 1
+
+
+def likely_meetings(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``met`` whose text agrees on enough samples with another one of its bucket."""
 
     def agree(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for group, dense in zip(frame["members"], frame["dense"]):
-                met = {m["text"]: m["sample"] for m in group}  # the first text may be there twice
-                names = np.array(sorted(met))
-                if len(names) < 2:
+            out = [pd.DataFrame(columns=["bucket", "run", "text", "block", "within"])]
+            for row in frame.itertuples():
+                if len(row.text) < 2:
                     continue
-                rows = np.frombuffer(b"".join(met[n] for n in names.tolist()), "<u4").reshape(len(names), -1)
-                same = (rows[:, None] == rows[None]).mean(2)
-                np.fill_diagonal(same, 0)
-                close = names[same.max(1) >= LEAST_AGREEMENT]
-                if len(close) > 1:
-                    out.append((close.tolist(), dense))
-            yield pd.DataFrame(out, columns=["texts", "dense"])
-
-    groups = (members.join(texts.select("text", "sample"), "text").groupBy("bucket")
-              .agg(F.collect_list(F.struct("text", "sample")).alias("members"),
-                   F.max("dense").alias("dense")).drop("bucket"))
-    return map_frames(groups, agree, "texts array<long>, dense boolean").distinct()
-
-
-def spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links that hold together what a symmetric matrix links, from the first member outwards."""
-    rest = set(range(len(similar)))
-    while rest:
-        ahead = [min(rest)]
-        rest.discard(ahead[0])
-        for a in ahead:
-            for b in sorted(rest.intersection(np.flatnonzero(similar[a]).tolist())):
-                rest.discard(b)
-                ahead.append(b)
-                yield a, b
-
-
-def compare_sets(groups: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b, similarity) of texts in one group whose Jaccard similarity is high enough.
-
-    Of a dense group, only the links that hold it together.
+                samples = np.frombuffer(b"".join(row.sample), "<u4").reshape(len(row.text), -1)
+                close = np.zeros(len(row.text), bool)
+                for k, others in first_meetings(np.stack(row.homes), row.run, row.block, row.within):
+                    if close[k]:
+                        others = others[~close[others]]
+                    alike = others[(samples[others] == samples[k]).mean(1) >= LEAST_AGREEMENT]
+                    close[alike] = True
+                    close[k] |= len(alike) > 0
+                if close.any():
+                    out.append(pd.DataFrame({"bucket": row.bucket[0], "run": row.run, "text": row.text[close],
+                                             "block": row.block[close], "within": row.within[close]}))
+            yield pd.concat(out[1:] or out)
+
+    rows = met.join(texts.select("text", "sample", "homes"), "text")
+    return map_frames(gather(rows, "bucket", "text", "block", "within", "sample", "homes"), agree,
+                      "bucket long, run int, text long, block int, within boolean")
+
+
+def gram_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits per set; those of two sets have as many in common as the sets have members."""
+    _, gram, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held > 1
+    place = np.where(shared, np.cumsum(shared) - 1, -1)[gram]
+    width = -(-max(1, int(shared.sum())) // 64) * 64
+    bits = np.zeros((len(sets), width // 8), np.uint8)
+    start = 0
+    for k, members in enumerate(sets):
+        own = place[start:start + len(members)]
+        start += len(members)
+        flags = np.zeros(width, bool)
+        flags[own[own >= 0]] = True
+        bits[k] = np.packbits(flags)
+    return bits.view(np.uint64)
+
+
+def compare_sets(met: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Rows (a, b, n_links) of texts whose Jaccard similarity is high enough.
+
+    Where a and b differ, they are linked; these links hold together all that are similar.
+    Where they are equal, n_links more texts are similar to this one.
     """
 
     def load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"text": frame["row"], "grams": [
-                (g >> np.uint64(32)).astype("<u4").tobytes() for g in shingles(frame["text"].tolist())]})
+            yield pd.DataFrame({"text": frame["row"], "homes": frame["homes"], "grams": [
+                np.unique((g >> np.uint64(32)).astype("<u4")).tobytes()
+                for g in shingles(frame["text"].tolist())]})
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for group, dense in zip(frame["members"], frame["dense"]):
-                group = sorted(group, key=lambda m: m["text"])
-                names = [m["text"] for m in group]
-                sets = [np.unique(np.frombuffer(m["grams"], "<u4")) for m in group]
+            for row in frame.itertuples():
+                if len(row.text) < 2:
+                    continue
+                sets = [np.frombuffer(g, "<u4") for g in row.grams]
                 sizes = np.array([len(s) for s in sets])
-                _, gram = np.unique(np.concatenate(sets), return_inverse=True)
-                owner = np.repeat(np.arange(len(sets)), sizes)
-                shared = np.zeros((len(sets), len(sets)), np.float64)
-                order = np.argsort(gram, kind="stable")
-                gram, owner = gram[order], owner[order]
-                for start in range(0, int(gram[-1]) + 1, 50_000):  # bounds the matrix
-                    low, high = np.searchsorted(gram, (start, start + 50_000))
-                    held = np.zeros((len(sets), 50_000), np.float32)
-                    held[owner[low:high], gram[low:high] - start] = 1
-                    used = int(gram[high - 1]) - start + 1
-                    shared += held[:, :used] @ held[:, :used].T
-                similar = shared / (sizes[:, None] + sizes[None] - shared)
-                linked = similar >= threshold
-                for a, b in (spanning_links(linked) if dense
-                             else zip(*np.nonzero(np.triu(linked, 1)))):
-                    out.append((names[min(a, b)], names[max(a, b)], similar[a, b]))
-            yield pd.DataFrame(out, columns=["a", "b", "similarity"])
-
-    listed = staged(groups.select(F.xxhash64("texts", "dense").alias("bucket"), "dense",
-                                  F.explode("texts").alias("text")), "groups")
-    wanted = listed.select(F.col("text").alias("row")).distinct()
+                bits = gram_bits(sets)
+                part, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+                for k, others in first_meetings(np.stack(row.homes), row.run, row.block, row.within):
+                    shared = np.bitwise_count(bits[others] & bits[k]).sum(1, dtype=np.int64)
+                    similar = others[shared >= threshold * (sizes[others] + sizes[k] - shared)]
+                    links[k] += len(similar)
+                    links[similar] += 1
+                    joined, first = np.unique(part[similar], return_index=True)
+                    new = joined != part[k]
+                    if new.any():
+                        out += [(row.text[k], b, 0) for b in row.text[similar[first[new]]]]
+                        part[np.isin(part, joined)] = part[k]
+                out += [(t, t, n) for t, n in zip(row.text, links) if n]
+            yield pd.DataFrame(out, columns=["a", "b", "n_links"])
+
+    met = staged(met, "meetings")
+    wanted = met.select(F.col("text").alias("row")).distinct().join(
+        texts.select(F.col("text").alias("row"), "homes"), "row")
     # A merge join at every size: how many texts are wanted grows with the table.
-    texts = docs.select("row", "text").join(wanted.hint("merge"), "row")
-    sets = staged(map_frames(texts, load, "text long, grams binary"), "gram-sets")
-    packed = (listed.join(sets, "text").groupBy("bucket")
-              .agg(F.collect_list(F.struct("text", "grams")).alias("members"),
-                   F.max("dense").alias("dense")).drop("bucket"))
-    return map_frames(packed, compare, "a long, b long, similarity double").dropDuplicates(["a", "b"])
+    loaded = docs.select("row", "text").join(wanted.hint("merge"), "row")
+    sets = staged(map_frames(loaded, load, "text long, homes array<long>, grams binary"), "gram-sets")
+    return map_frames(gather(met.join(sets, "text"), "text", "block", "within", "homes", "grams"), compare,
+                      "a long, b long, n_links long")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL,
@@ -211,10 +242,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
 
     Columns: ``row``, ``id``, ``text_row`` (row that stands for all texts with the same
     5-grams), ``class_row`` and ``class_id`` (row and id of one member that names the
-    class), ``n_links`` (other texts found similar to this one; in groups of more than
-    SMALL texts that are all alike, the links that hold the group together). Words are
-    letters and digits without case. Texts without words, and null, are in a class of their
-    own row.
+    class), ``n_links`` (other texts found similar to this one). Words are letters and digits
+    without case. Texts without words, and null, are in a class of their own row.
     """
     runs = runs_needed(threshold, recall)
     rows = number_rows(docs.select(F.col(id_column).cast("long").alias("id"),
@@ -224,12 +253,16 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
                   .agg(F.coalesce(F.min(F.when(F.col("id").isNotNull(), F.col("row"))), F.min("row"))
                        .alias("text_row")), "texts")
     texts = staged(sketches.join(sets.select(F.col("text_row").alias("row")), "row")
-                   .select(F.col("row").alias("text"), "id", "sample"), "texts")
-    groups = likely_groups(small_sets(path_keys(texts.select("text", "sample"), runs)), texts)
-    links = staged(compare_sets(groups, rows, threshold), "links")
-    degrees = (links.select(F.explode(F.array("a", "b")).alias("text")).groupBy("text")
-               .agg(F.count("*").alias("n_links")))
-    classes = (connected_components(links).select(F.col("id").alias("text"), "component")
+                   .select(F.col("row").alias("text"), "id", "set_size", "sample"), "texts")
+    members = staged(final_sets(path_keys(texts.select("text", "set_size", "sample"), runs)), "members")
+    # The set of each run; where a text is alone, its own number, which no other has.
+    homes = members.groupBy("text").agg(F.array(*[
+        F.coalesce(F.max(F.when(F.col("run") == run, F.col("home"))), "text")
+        for run in range(runs)]).alias("homes"))
+    housed = staged(texts.select("text", "sample").join(homes, "text"), "homes")
+    found = staged(compare_sets(likely_meetings(meetings(members), housed), housed, rows, threshold), "links")
+    degrees = found.groupBy(F.col("a").alias("text")).agg(F.sum("n_links").alias("n_links"))
+    classes = (connected_components(found.where("a != b")).select(F.col("id").alias("text"), "component")
                .join(degrees, "text")
                .join(texts.select(F.col("text").alias("component"), F.col("id").alias("class_id")),
                      "component"))

@@ -200,6 +200,30 @@ def test_similar_texts_share_a_class(docs):
     assert near_copies.drop_near_copies(docs).count() == len({r["class_row"] for r in got})
 
 
+@pytest.mark.parametrize("block", [near_copies.BLOCK_TEXTS, 150])
+def test_one_original_is_linked_to_all_its_edits(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    rng = random.Random(3)
+    original = words(rng, 504, "o")
+    texts = []
+    for _ in range(1000):  # made-up edits: ten words, each in 5 of the 500 5-grams
+        edited = list(original)
+        for at in rng.sample(range(5, 495, 5), 10):
+            edited[at] = f"e{rng.random()}"
+        texts.append(" ".join(edited))
+    texts.insert(500, " ".join(original))
+    path = str(tmp_path / "edits")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1).write.parquet(path)
+    got = near_copies.near_copy_classes(spark.read.parquet(path)).collect()
+    grams = [folded_grams(t) for t in texts]
+    links = {r["id"]: r["n_links"] for r in got}
+    assert len({r["class_row"] for r in got}) <= 3  # a pair is missed once in a thousand times
+    assert links[500] >= 997
+    for k in range(0, 1000, 100):
+        want = sum(len(grams[k] & g) >= 0.8 * len(grams[k] | g) for g in grams) - 1
+        assert want - 1 <= links[k] <= want
+
+
 def test_repeated_windows_go_from_later_documents(docs):
     got = repeated_passages.remove_repeats(docs.select("doc_id", "text")).collect()
     last = 1 << 62
