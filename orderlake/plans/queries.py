@@ -9,6 +9,8 @@ root and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,24 +53,34 @@ def ingest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merge
 
+def _merge_by_arrival(rows: DataFrame, store: str, latest: Callable[[DataFrame], DataFrame],
+                      arrival: str) -> None:
+    """Merge the earlier half of the rows, then the later half into the stored result."""
+    arrived = F.unix_micros(F.col(arrival).cast("timestamp"))
+    middle = rows.select(F.percentile_approx(arrived, 0.5)).first()[0]
+    late = F.coalesce(arrived > F.lit(middle), F.lit(False))
+    versions.merge_rows(rows.where(~late), store, latest)
+    versions.merge_rows(rows.where(late), store, latest)
+
+
 def merge_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders: one row per order_id, latest arrival winning."""
     store = f"{fresh_workspace(spark, 'merge')}/orders"
-    versions.merge_rows(Lake(spark, base_dir).order_feed, store, merge.latest_order_messages)
+    _merge_by_arrival(Lake(spark, base_dir).order_feed, store, merge.latest_order_messages, "ingested_at")
     return merge.current_orders(versions.read_version(spark, store))
 
 
 def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current customers: one row per customer_id, latest export winning."""
     store = f"{fresh_workspace(spark, 'merge')}/customers"
-    versions.merge_rows(Lake(spark, base_dir).customer_exports, store, merge.latest_customer_exports)
+    _merge_by_arrival(Lake(spark, base_dir).customer_exports, store, merge.latest_customer_exports, "exported_at")
     return merge.current_customers(versions.read_version(spark, store))
 
 
 def merge_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current products: one row per numeric product_id, latest listing winning."""
     store = f"{fresh_workspace(spark, 'merge')}/products"
-    versions.merge_rows(Lake(spark, base_dir).catalog_entries, store, merge.latest_catalog_entries)
+    _merge_by_arrival(Lake(spark, base_dir).catalog_entries, store, merge.latest_catalog_entries, "listed_at")
     return merge.current_products(versions.read_version(spark, store))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.plans import queries
 from orderlake.operators import enrich, merge
 from orderlake.plans import jobs, queries
 from orderlake.plans.lake import Lake
@@ -95,3 +96,16 @@ def test_refresh_from_raw_files(spark, sf_small, workdir):
         layout="lines").collect()}
     assert counts["processing/orders"] == 2000 and counts["curated/sales_report"] == 1
     assert counts["processing/customers"] == tables.customer_exports(spark, sf_small).count()
+
+
+@pytest.mark.parametrize("name, table, current", [
+    ("merge_orders", "order_feed", merge.current_orders),
+    ("merge_customers", "customer_exports", merge.current_customers),
+    ("merge_products", "catalog_entries", merge.current_products)])
+def test_queries_merge_later_rows_into_stored_ones(spark, sf_small, monkeypatch, name, table, current):
+    merged, merge_rows = [], versions.merge_rows
+    monkeypatch.setattr(versions, "merge_rows", lambda *a: merged.append(merge_rows(*a)))
+    got = getattr(queries, name)(spark, sf_small)
+    want = current(getattr(Lake(spark, sf_small), table))
+    assert merged == [1, 2]
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
