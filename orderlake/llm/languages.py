@@ -68,6 +68,7 @@ class LanguageModels:
         self.backs: list[np.ndarray] = []
         self._fit({k: np.concatenate(v) for k, v in texts.items()})
         self.limits = np.zeros((len(languages), 2))
+        self.margin = REJECT_MARGIN
 
     def _fit(self, streams: dict[str, np.ndarray]) -> None:
         count = len(self.languages)
@@ -168,13 +169,28 @@ class LanguageModels:
     def calibrate(self, texts: dict[str, list[np.ndarray]]) -> None:
         """Set each language's usual cross-entropy and its spread from texts kept aside.
 
-        Short texts scatter more, so the spread is that of one character.
+        Short texts scatter more, so the spread is that of one character. The margin for
+        rejection lies between the texts of known languages and the same texts scored as if
+        their own language had not been learned.
         """
-        for k, name in enumerate(self.languages):
-            own = self.entropies(texts[name])[:, k]
-            sizes = np.array([len(t) for t in texts[name]], float)
-            usual = np.average(own, weights=sizes)
-            self.limits[k] = usual, np.sqrt(np.mean((own - usual) ** 2 * sizes))
+        entropies = [self.entropies(texts[name]) for name in self.languages]
+        sizes = [np.array([len(t) for t in texts[name]], float) for name in self.languages]
+        for k, size in enumerate(sizes):
+            own = entropies[k][:, k]
+            usual = np.average(own, weights=size)
+            self.limits[k] = usual, np.sqrt(np.mean((own - usual) ** 2 * size))
+        if len(self.languages) > 1:
+            known = np.concatenate([self.excess(e, n) for e, n in zip(entropies, sizes)])
+            foreign = np.concatenate([
+                self.excess(np.where(np.arange(len(self.languages)) == k, np.inf, e), n)
+                for k, (e, n) in enumerate(zip(entropies, sizes))])
+            highest, lowest = np.quantile(known, 0.99), np.quantile(foreign, 0.1)
+            self.margin = max(highest, (highest + lowest) / 2)
+
+    def excess(self, entropy: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How far the lowest cross-entropy of each text lies above what its language allows."""
+        usual, spread = self.limits[entropy.argmin(1)].T
+        return entropy.min(1) - usual - REJECT_SPREADS * spread / np.sqrt(sizes)
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """lang_pred, score (0 to 1), entropy and rejected for each text."""
@@ -186,9 +202,8 @@ class LanguageModels:
         # Characters depend on each other: evidence grows with the root of the length.
         margin = (entropy - entropy.min(1)[:, None]) * np.sqrt(sizes)[:, None]
         score = 1 / np.exp(-margin).sum(1)
-        usual, spread = self.limits[best].T
         lowest = entropy.min(1)
-        too_far = lowest > usual + REJECT_SPREADS * spread / np.sqrt(sizes) + REJECT_MARGIN
+        too_far = self.excess(entropy, sizes) > self.margin
         names = np.array(self.languages, object)[best]
         return pd.DataFrame({"lang_pred": np.where(blank, UNKNOWN, names),
                              "score": np.where(blank, 0.0, score),
@@ -197,9 +212,9 @@ class LanguageModels:
 
 
 #: A text is rejected if its cross-entropy exceeds the language's usual one by this many
-#: spreads (for its length) and this many nats more.
+#: spreads (for its length) and a margin, which is this many nats if only one language is known.
 REJECT_SPREADS = 6.0
-REJECT_MARGIN = 1.5
+REJECT_MARGIN = 0.5
 
 
 def gram_rows(rows: np.ndarray) -> np.ndarray:

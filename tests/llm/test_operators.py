@@ -181,6 +181,14 @@ def test_languages_on_held_out_texts(spark, sf_small, empty):
     assert languages.keep_identified(empty).count() == 0
 
 
+@pytest.mark.parametrize("unknown", ["en", "de", "es", "fr"])
+def test_texts_in_a_language_not_learned_are_rejected(spark, sf_small, unknown):
+    rows = common.read_table(spark, sf_small, "documents").where("length(text) > 200").select("text", "lang")
+    models = languages.fit_languages(rows.where(F.col("lang") != unknown))
+    texts = [r["text"] for r in rows.where(F.col("lang") == unknown).collect()]
+    assert models.predict(texts)["rejected"].mean() >= 0.9
+
+
 def folded_grams(text: str | None) -> frozenset:
     kept = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text or "").lower().split()
     return frozenset(tuple(kept[k:k + 5]) for k in range(max(1, len(kept) - 4))) if kept else frozenset()
