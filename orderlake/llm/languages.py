@@ -233,21 +233,23 @@ def hashed_context(codes: np.ndarray, n: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, seed: int = 0) -> LanguageModels | None:
     """Fit models on a sample of rows (text, lang); None if no row has letters and a label.
 
-    The sample takes the texts of each language in a random order that depends only on
-    their content, up to SAMPLE_TEXTS texts of up to SAMPLE_CHARACTERS characters.
+    The sample takes the different texts of each language in a random order that depends only
+    on their content, up to SAMPLE_TEXTS texts of up to SAMPLE_CHARACTERS characters.
     """
     order = Window.partitionBy("lang").orderBy("key", "text")
     key = F.xxhash64(F.lit(seed), F.col("text"))
     share = labelled.where("lang is not null and text rlike '\\\\p{L}'").select(
         "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), key.alias("key"))
-    sizes = {r["lang"]: r["count"] for r in share.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in share.select("lang", "key").distinct()
+             .groupBy("lang").count().collect()}
     if not sizes:
         return None
     # Keep about twice the texts needed by their hash, so that little is sorted.
     wide = F.lit(None)
     for name, count in sizes.items():
         wide = F.when(F.col("lang") == name, F.lit(min(1.0, 3 * SAMPLE_TEXTS / count))).otherwise(wide)
-    near = share.where(F.pmod("key", F.lit(1_000_003)) <= wide * 1_000_003)
+    near = (share.where(F.pmod("key", F.lit(1_000_003)) <= wide * 1_000_003)
+            .dropDuplicates(["lang", "key"]))
     rows = (near.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE_TEXTS)
             .select("lang", "nth", "text").orderBy("lang", "nth").collect())
     texts: dict[str, list[np.ndarray]] = {name: [] for name in sorted(sizes)}

@@ -189,6 +189,14 @@ def test_texts_in_a_language_not_learned_are_rejected(spark, sf_small, unknown):
     assert models.predict(texts)["rejected"].mean() >= 0.9
 
 
+def test_copies_of_a_text_do_not_crowd_out_others(spark, sf_small):
+    rows = common.read_table(spark, sf_small, "documents").select("text", "lang").distinct()
+    first = rows.where("lang = 'en' and length(text) > 200").orderBy(F.xxhash64(F.lit(0), "text")).limit(1)
+    copies = first.crossJoin(spark.range(500)).select("text", "lang")
+    want, got = languages.fit_languages(rows), languages.fit_languages(rows.union(copies))
+    assert np.array_equal(want.hashes[-1], got.hashes[-1])
+
+
 def folded_grams(text: str | None) -> frozenset:
     kept = "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text or "").lower().split()
     return frozenset(tuple(kept[k:k + 5]) for k in range(max(1, len(kept) - 4))) if kept else frozenset()
