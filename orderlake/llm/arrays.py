@@ -19,6 +19,7 @@ def _table(fold: bool) -> np.ndarray:
     values = np.arange(256, dtype=np.uint8)
     if not fold:
         values[[0x20, *range(0x09, 0x0E)]] = 0
+        values[0] = 0xFF  # a NUL is part of a word; UTF-8 has no byte 0xFF
         return values
     kept = np.zeros(256, np.uint8)
     for first, last in ((b"0", b"9"), (b"a", b"z")):

@@ -56,6 +56,20 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+#: Stands for a missing id inside Python steps; pandas would turn a column with nulls into doubles.
+NO_ID = -(1 << 63)
+
+
+def whole_id(name: str = "doc_id") -> Column:
+    """An id column without nulls, for Python steps."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID))
+
+
+def with_null_ids(df: DataFrame, name: str = "doc_id") -> DataFrame:
+    """Turn what ``whole_id`` put for nulls into nulls again."""
+    return df.withColumn(name, F.nullif(F.col(name), F.lit(NO_ID)))
+
+
 def number_rows(df: DataFrame, name: str) -> DataFrame:
     """Give each row of a stored table a number that tells repeated rows apart.
 

@@ -32,15 +32,15 @@ UNKNOWN = "und"
 SLICE = 1_000_000
 SPACE = ord(" ")
 
-#: Letters of the basic plane, in lower case; everything else is 0.
+#: Letters in lower case by code point; everything else is 0. Later planes have no letters.
 LETTERS = np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else 0
-                    for c in map(chr, range(1 << 16))], np.uint32)
+                    for c in map(chr, range(1 << 18))], np.uint32)
 
 
 def letters(text: str | None) -> np.ndarray:
     """Code points in lower case; each run of other characters is one space, also at the ends."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
-    folded = np.where(codes < 1 << 16, LETTERS[np.minimum(codes, 0xFFFF)], codes)
+    folded = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
     padded = np.concatenate(([0], folded, [0])).astype(np.uint32)
     keep = np.append(True, (padded[1:] != 0) | (padded[:-1] != 0))
     padded = padded[keep]

@@ -60,11 +60,13 @@ SHORT, LONG = 70, 200
 LOW_STOPS, HIGH_STOPS = 0.15, 0.3
 MOST_LINKS = 0.5
 
+#: Quotes part a value from the rest of the tag only directly after the equals sign.
+VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')?+"""
 MARKUP = re.compile(rf"""(?xis)
     <!--.*?(?:-->|\Z) | <!\[CDATA\[.*?(?:\]\]>|\Z) | <[!?][^>]*>? |
-    <(?:svg|math)\b(?:[^>"'/]++|"[^"]*+"|'[^']*+'|/(?!>))*+/> |
-    <({SILENT})\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z) |
-    <(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)> """)
+    <(?:svg|math)\b(?:[^>=/]++|{VALUE}|/(?!>))*+/> |
+    <({SILENT})\b(?:[^>=]++|{VALUE})*+>.*?(?:</\1\s*>|\Z) |
+    <(/?)([a-z][^\s/>]*)((?:[^>=]++|{VALUE})*+)> """)
 NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 SPACE = re.compile(r"\s+")
 
@@ -166,8 +168,6 @@ def judge(block: Block) -> int:
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if size >= SHORT and stops >= HIGH_STOPS or size >= LONG and stops >= LOW_STOPS:
         return GOOD
-    if size >= LONG and not block.main:
-        return BAD
     return OPEN
 
 
@@ -176,6 +176,8 @@ def main_text(page: str | None) -> str:
     blocks = split_blocks(page or "")
     free_wrappers(blocks)
     labels = [judge(b) for b in blocks]
+    if GOOD not in labels:  # a language whose stop words aren't known: length and links decide
+        labels = [GOOD if label == OPEN and len(b.text) >= SHORT else label for b, label in zip(blocks, labels)]
     kept = []
     for k, block in enumerate(blocks):
         label = labels[k]

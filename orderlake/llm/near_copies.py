@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import FOLDED, hash_windows, hash_words, mix, slices
-from orderlake.llm.common import free_name, map_frames, number_rows, read_table
+from orderlake.llm.common import free_name, map_frames, number_rows, read_table, whole_id, with_null_ids
 from orderlake.operators.components import connected_components
 from orderlake.session import staged
 
@@ -68,7 +68,7 @@ def sketch_texts(docs: DataFrame, runs: int) -> DataFrame:
                 sizes.append(len(grams))
                 samples.append(np.array([(grams * f).min() >> np.uint64(32) for f in factors],
                                         "<u4").tobytes() if len(grams) else b"")
-            yield pd.DataFrame({"row": frame["row"], "id": frame["id"].astype("Int64"),
+            yield pd.DataFrame({"row": frame["row"], "id": frame["id"],
                                 "set_key": keys, "set_size": sizes, "sample": samples})
 
     return map_frames(docs, sketch, "row long, id long, set_key long, set_size long, sample binary")
@@ -248,7 +248,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     runs = runs_needed(threshold, recall)
     rows = number_rows(docs.select(F.col(id_column).cast("long").alias("id"),
                                    F.col(text_column).alias("text")), "row")
-    sketches = staged(sketch_texts(rows, runs), "sketches")
+    sketches = staged(with_null_ids(sketch_texts(rows.withColumn("id", whole_id("id")), runs), "id"), "sketches")
     sets = staged(sketches.where("set_size > 0").groupBy("set_key", "set_size")
                   .agg(F.coalesce(F.min(F.when(F.col("id").isNotNull(), F.col("row"))), F.min("row"))
                        .alias("text_row")), "texts")

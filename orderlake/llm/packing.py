@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import map_frames, number_rows, rank_within, read_table, staged
+from orderlake.llm.common import (map_frames, number_rows, rank_within, read_table, staged, whole_id,
+                                  with_null_ids)
 from orderlake.llm.tokens import END_ID, vocabulary_path, word_encoder
 
 SEQUENCE_TOKENS = 4096
@@ -38,6 +39,7 @@ def cut_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS,
 
     A document is its token ids and an end id; only longer ones than ``capacity`` are cut,
     into full pieces and a last one. Null texts count as empty: one piece, the end id.
+    A null doc_id is NO_ID here.
     """
     path = vocabulary_path(vocabulary)
 
@@ -50,11 +52,9 @@ def cut_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS,
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
                     out.append((row, doc_id, piece, start, len(part), zlib.crc32(part)))
-            cut_rows = pd.DataFrame(out, columns=["row", "doc_id", "piece", "start", "length",
-                                                  "ids_crc32"])
-            yield cut_rows.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["row", "doc_id", "piece", "start", "length", "ids_crc32"])
 
-    rows = number_rows(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+    rows = number_rows(docs.select(whole_id().alias("doc_id"), "text"), "row")
     return map_frames(rows, cut, PIECES)
 
 
@@ -191,8 +191,8 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS,
     Repeated rows are packed as often as they occur. An empty table gives no rows.
     """
     pieces = staged(cut_documents(docs, capacity, vocabulary), "pieces")
-    return pack_pieces(pieces, capacity).select("doc_id", "piece", "start", "length", "ids_crc32",
-                                                "sequence_id", "offset")
+    return with_null_ids(pack_pieces(pieces, capacity)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

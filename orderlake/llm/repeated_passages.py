@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         words = [w for w, s in zip(words, stays.tolist()) if s]
                 gone.append(sizes[-1] - len(words))
                 left.append(b" ".join(words).decode())
-            yield pd.DataFrame({"doc_id": frame["id"].where(frame["id"] != LAST).astype("Int64"),
+            yield pd.DataFrame({"doc_id": frame["id"].astype("Int64").mask(frame["id"] == LAST),
                                 "n_words": sizes, "n_removed": gone, "text": left})
 
     return map_frames(rows.join(removed, "row", "left"), cut,

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import map_frames, read_table
+from orderlake.llm.common import map_frames, read_table, whole_id, with_null_ids
 from orderlake.session import staged
 
 #: Session setting that holds the secret key.
@@ -201,10 +201,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     def replace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             done = [replace_entities(text, key) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": frame["doc_id"],
                                 "text": [d[0] for d in done], "entities": [d[1] for d in done]})
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(whole_id().alias("doc_id"), "text")
     while True:
         done = staged(map_frames(rows, replace, "doc_id long, text string, entities "
                                  "array<struct<kind: string, value: string, surrogate: string>>"),
@@ -212,7 +212,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         shared = (done.select(F.explode("entities").alias("e")).select("e.*").distinct()
                   .groupBy("kind", "surrogate").count().where("count > 1"))
         if shared.isEmpty():
-            return done.select("doc_id", "text", F.size("entities").alias("n_entities"))
+            return with_null_ids(done).select("doc_id", "text", F.size("entities").alias("n_entities"))
         key = blake2b(b"next", key=key[:64]).digest()
 
 

@@ -25,6 +25,11 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def is_plain(data: bytes) -> bool:
+    """Whether a text (as UTF-8) may be folded and split into words before it is encoded."""
+    return not (b"<|" in data or b"\xcc" in data or b"\xcd" in data)
+
+
 class WordEncoder(dict):
     """Maps a word's UTF-8 bytes to its token ids (little-endian, 16 or 32 bits each).
 
@@ -54,7 +59,7 @@ class WordEncoder(dict):
         text = word.decode()
         if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
             ids = self.letters(text)
-        elif text[-1] in ",." and text[:-1].isalpha():
+        elif text[-1] in ",." and text[:-1].isalpha() and max(text) < "\u0250" and "\u0130" not in text:
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = self.whole(text)
@@ -65,9 +70,9 @@ class WordEncoder(dict):
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text, without the end id."""
         data = (text or "").encode("utf-8", "replace").lower()
-        if b"<|" in data or b"\xcc" in data or b"\xcd" in data:
-            return np.frombuffer(self.whole(text), self.dtype)
-        return np.frombuffer(b"".join(map(self.__getitem__, data.split())), self.dtype)
+        if is_plain(data):
+            return np.frombuffer(b"".join(map(self.__getitem__, data.split())), self.dtype)
+        return np.frombuffer(self.whole(text), self.dtype)
 
 
 @lru_cache(maxsize=2)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import map_frames, read_table
+from orderlake.llm.common import NO_ID, map_frames, read_table, whole_id
 from orderlake.llm.tokens import END_ID, vocabulary_path, word_encoder
 from orderlake.session import fresh_workspace
 
@@ -135,8 +135,8 @@ def encode_shards(docs: DataFrame, shard_tokens: int = SHARD_TOKENS,
 
     def shard(doc_ids: list, parts: list[np.ndarray]) -> dict:
         matrix = WaveletMatrix.build(np.concatenate(parts))
-        known = np.array([d is not None and d == d for d in doc_ids])
-        numbers = np.array([int(d) if k else 0 for d, k in zip(doc_ids, known)], "<i8")
+        known = np.array(doc_ids) != NO_ID
+        numbers = np.where(known, doc_ids, 0).astype("<i8")
         return {"first_id": int(numbers[0]) if known[0] else None, "doc_ids": numbers.tobytes(),
                 "has_id": np.packbits(known).tobytes(),
                 "lengths": np.array([len(p) for p in parts], "<i8").tobytes(),
@@ -163,7 +163,7 @@ def encode_shards(docs: DataFrame, shard_tokens: int = SHARD_TOKENS,
         if parts:
             yield frame()
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), "text")
+    ordered = (docs.select(whole_id().alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     return map_frames(ordered, encode, SHARDS)
 

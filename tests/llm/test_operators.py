@@ -16,6 +16,9 @@ from orderlake.llm import (arrays, common, exact_copies, fingerprints, languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, row long"
 
+#: A double can't hold it; it shares its batches with rows that have no id.
+LARGE_ID = (1 << 60) + 1
+
 
 def words(rng: random.Random, n: int, stem: str = "w", kinds: int = 100_000) -> list[str]:
     return [f"{stem}{rng.randrange(kinds)}" for _ in range(n)]
@@ -37,10 +40,11 @@ def sample_rows() -> list[tuple]:
         edited[rng.randrange(300)] = f"e{rng.random()}"
         rows.append(" ".join(edited))
     rows += [rows[0], rows[0].replace(" ", " \n\t"), rows[5], None, None, "", " ", "one", "One!",
-             " ".join(words(rng, 30_000)), "æøå 日本語 don't <|endoftext|> É É J̌"]
+             " ".join(words(rng, 30_000)), "æøå 日本語 don't <|endoftext|> É É J̌",
+             f"x\0y {' '.join(passage)} last \0", "💬 🎉🎉", "DİĞER İ. İ, क़."]
     table = [(k, text, "en", f"s{k % 4}" if k % 7 else None, None, "x", 1)
              for k, text in enumerate(rows)]
-    return [*table, table[3], table[3], (None, rows[7], None, None, None, None, None),
+    return [*table, table[3], table[3], (LARGE_ID, "one large number", None, None, None, None, None), (None, rows[7], None, None, None, None, None),
             (None, "only here", None, None, None, None, None)]
 
 
@@ -177,6 +181,7 @@ def test_languages_on_held_out_texts(spark, sf_small, empty):
     assert not any(r["rejected"] for r in got)
     odd = models.predict([None, "", "12 !?", "a", "Это совсем другой язык " * 20])
     assert odd["lang_pred"].tolist()[:3] == ["und"] * 3 and odd["rejected"].tolist()[4]
+    assert models.predict(["💬 🎉🎉", "\U000F0000"])["lang_pred"].tolist() == ["und"] * 2
     assert languages.fit_languages(empty.select("text", "lang")) is None
     assert languages.keep_identified(empty).count() == 0
 
@@ -290,6 +295,23 @@ def test_main_text_of_a_page():
     assert main_text.main_text(None) == main_text.main_text("<p") == main_text.main_text("") == ""
 
 
+# Made-up pages without an article element.
+@pytest.mark.parametrize("text", [
+    "Il testo della pagina racconta che cosa succede quando nessuno guarda, e poi ricomincia da capo. " * 3,
+    "Текст страницы говорит о том, что никто не смотрит, и потом начинается сначала. " * 3,
+    "このページの文章はだれも見ていないときに何が起きるかを語り、そしてまた最初から始まります。" * 5])
+def test_pages_in_languages_without_known_stop_words(text):
+    page = f"<nav><a href=/>Menu</a></nav><div><p title=it's>{text}</p></div><footer>2024</footer>"
+    assert main_text.main_text(f"<body>{page}</body>") == text.strip()
+
+
+def test_code_inside_a_post_stays():
+    prose = "The code of the page is here for all who like it, and it is as long as it has to be."
+    code = "for(k=0;k<n;k++){sum+=values[k]*weights[k];} " * 8
+    page = f"<div><p>{prose}</p><pre>{code.replace('<', '&lt;')}</pre><p class = 'a>b' id=x\">{prose}</p></div>"
+    assert main_text.main_text(f"<body>{page}</body>") == f"{prose}\n\n{code.strip()}\n\n{prose}"
+
+
 @pytest.mark.parametrize("wrapper", ['<form id="f">{}</form>', '<div class="layout has-sidebar">{}</div>',
                                      '<div class="no-comments">{}</div>', '<div class="widget">{}</div>',
                                      '<svg viewBox="0 0 1 1"/>{}<svg><path d="M0"/></svg>'])
@@ -328,10 +350,10 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     every = {tuple(surrogates.permute([a, b, c], [5, 3, 4], b"k"))
              for a in range(5) for b in range(3) for c in range(4)}
     assert len(every) == 60
-    rows = spark.createDataFrame([(1, text), (2, None), (None, ""), (3, "plain words")],
+    rows = spark.createDataFrame([(LARGE_ID, text), (2, None), (None, ""), (3, "plain words")],
                                  "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(rows, b"key").collect()}
-    assert got == {1: new, 2: None, None: "", 3: "plain words"}
+    assert got == {LARGE_ID: new, 2: None, None: "", 3: "plain words"}
 
 
 @pytest.mark.parametrize("operator", [
