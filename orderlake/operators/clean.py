@@ -34,17 +34,24 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
     With ``raw_suffix`` the raw quantity, price and order_date texts are kept
     as extra columns named ``<column><suffix>``.
     """
-    raw = [F.col(c).alias(c + raw_suffix) for c in ("quantity", "price", "order_date")] \
-        if raw_suffix else []
     others = _undeclared(feed, schemas.ORDER_COLUMNS)
+    extra = {c + raw_suffix: F.col(c) for c in ("quantity", "price", "order_date")} if raw_suffix else {}
+    return type_order_fields(feed.withColumns(extra)).select(*schemas.ORDER_COLUMNS, *others, *extra)
+
+
+def type_order_fields(rows: DataFrame) -> DataFrame:
+    """Type quantity, price and order date of orders and add total and date parts.
+
+    All columns but these and the three ids pass through as they are, after the typed ones.
+    """
+    others = _undeclared(rows, schemas.ORDER_FIELDS)
     # Parse each number once into its own column; the typed values refer to it
     # more than once, so Spark keeps this projection instead of inlining it.
-    parsed = feed.select(
-        "feed_seq", "order_id", "customer_id", "product_id",
+    parsed = rows.select(
+        "order_id", "customer_id", "product_id",
         decimal_text_to_double("quantity").alias("_quantity_value"),
         decimal_text_to_double("price").alias("price"),
-        strict_date("order_date").alias("order_date"),
-        "channel", "note", "source_file", "ingested_at", *others, *raw,
+        strict_date("order_date").alias("order_date"), *others,
     )
     typed = parsed.withColumn("quantity", truncate_to_int("_quantity_value")).drop("_quantity_value")
     typed = typed.withColumns({
@@ -53,8 +60,7 @@ def type_orders(feed: DataFrame, *, raw_suffix: str | None = None) -> DataFrame:
         "order_month": F.month("order_date"),
         "order_day": F.dayofmonth("order_date"),
     })
-    extra = [c + raw_suffix for c in ("quantity", "price", "order_date")] if raw_suffix else []
-    return typed.select(*schemas.ORDER_COLUMNS, *others, *extra)
+    return typed.select(*schemas.ORDER_FIELDS, *others)
 
 
 def type_customers(exports: DataFrame, *, adult_age: int = 18,

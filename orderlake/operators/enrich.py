@@ -11,16 +11,19 @@ split the buyers with very many orders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sales_facts(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_facts(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                keep: Sequence[str] = ()) -> DataFrame:
     """Orders with the product's category and premium flag and the buyer's age,
-    signup year and adult flag."""
+    signup year and adult flag; ``keep`` names further order columns to pass on."""
     facts = orders.select(
         "order_id", "customer_id", "product_id", "order_date", "order_year",
-        "order_month", "total_amount", "channel")
+        "order_month", "total_amount", "channel", *keep)
     facts = facts.join(products.select("product_id", "category", "is_premium"),
                        "product_id", "left")
     facts = facts.join(customers.select("customer_id", "age", "signup_year", "is_adult"),
@@ -28,7 +31,7 @@ def sales_facts(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     return facts.select(
         "order_id", "customer_id", "product_id", "order_date", "order_year",
         "order_month", "total_amount", "channel", "category", "is_premium",
-        "age", "signup_year", "is_adult")
+        "age", "signup_year", "is_adult", *keep)
 
 
 TRAINING_COLUMNS = [

@@ -35,6 +35,15 @@ def ingest_orders(feed: DataFrame, output_path: str) -> str:
     return write_table(clean.type_orders(feed), output_path)
 
 
+def ingest_order_files(spark: SparkSession, path: str, output_path: str, *, layout: str = "lines") -> str:
+    """Type the orders of JSON files into the processing orders table (overwrite).
+
+    Fields that the job doesn't know pass through as text, whichever files have them.
+    """
+    rows = files.read_evolving_json(spark, path, layout=layout)
+    return write_table(clean.type_order_fields(rows), output_path)
+
+
 def ingest_customers(exports: DataFrame, output_path: str, *, adult_age: int = 18) -> str:
     """Type landed customer export rows into the processing customers table (overwrite)."""
     return write_table(clean.type_customers(exports, adult_age=adult_age), output_path)

@@ -15,8 +15,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import (analytics, buyers, clean, enrich, history, merge, metrics, model,
-                                 quality)
+from orderlake.operators import (active, analytics, baskets, buyers, clean, enrich, exact, history, merge,
+                                 metrics, model, quality)
 from orderlake.plans import incremental, jobs
 from orderlake.plans.lake import Lake
 from orderlake.session import fresh_workspace, staged, table_path
@@ -150,6 +150,14 @@ def average_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.average_age(lake.orders.join(ages, "customer_id", "left"))
 
 
+def reproducible_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per day, per category and overall, the same to the last bit on every run."""
+    lake = Lake(spark, base_dir)
+    orders = lake.orders.join(lake.products.select("product_id", "category"), "product_id", "left")
+    return exact.exact_sums(orders, {"day": ["order_date"], "category": ["category"], "all": []},
+                            "total_amount", "total_revenue")
+
+
 def build_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the sales report document and read it back with its types."""
     path = f"{fresh_workspace(spark, 'sales_report')}/curated/sales_report"
@@ -182,6 +190,11 @@ def customer_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame
     return analytics.customer_purchase_intervals(Lake(spark, base_dir).orders)
 
 
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product the ten others that most of its buyers have also bought."""
+    return baskets.bought_together(Lake(spark, base_dir).orders)
+
+
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = Lake(spark, base_dir)
     return analytics.customers_without_orders(lake.orders, lake.customers)
@@ -290,6 +303,11 @@ def approx_daily_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_daily_customers(Lake(spark, base_dir).orders)
 
 
+def active_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate buyers in the 7, 28 and 365 days up to each order day, from stored daily summaries."""
+    return active.active_buyers(staged(active.daily_buyers(Lake(spark, base_dir).orders), "buyers-by-day"))
+
+
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.approx_order_total_quantiles(Lake(spark, base_dir).sales_facts)
 

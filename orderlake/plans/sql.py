@@ -187,6 +187,18 @@ SELECT customer_id, count(DISTINCT order_date) AS order_days,
        (max(order_date) - min(order_date)) / (count(DISTINCT order_date) - 1) AS mean_gap_days
 FROM current_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 GROUP BY customer_id HAVING count(DISTINCT order_date) >= 2""")
+PRODUCTS_BOUGHT_TOGETHER_SQL = _q("""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM current_orders
+           WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (
+  SELECT x.product_id, y.product_id AS partner_id, count(*) AS shared_buyers
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_buyers DESC, partner_id) AS rank
+  FROM pairs)
+SELECT product_id, rank, partner_id, shared_buyers, shared_buyers / n AS buyer_share
+FROM ranked JOIN (SELECT product_id, count(*) AS n FROM b GROUP BY product_id) USING (product_id)
+WHERE rank <= 10""")
 CUSTOMERS_WITHOUT_ORDERS_SQL = _q("""
 SELECT customer_id, full_name, signup_date, exported_at FROM current_customers c
 WHERE NOT EXISTS (SELECT 1 FROM current_orders o WHERE o.customer_id = c.customer_id)""")
@@ -557,6 +569,7 @@ ORACLE_SQL: dict[str, str] = {
     "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE_SQL,
     "customer_order_sequence": CUSTOMER_ORDER_SEQUENCE_SQL,
     "customer_purchase_intervals": CUSTOMER_PURCHASE_INTERVALS_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS_SQL,
     "new_vs_returning_daily": NEW_VS_RETURNING_DAILY_SQL,
     "adult_revenue_split": ADULT_REVENUE_SPLIT_SQL,

@@ -51,6 +51,11 @@ ORDER_COLUMNS = [
     "order_date", "total_amount", "order_year", "order_month", "order_day",
     "channel", "note", "source_file", "ingested_at",
 ]
+# What the ingest knows of an order and derives from it, whatever else a message holds.
+ORDER_FIELDS = [
+    "order_id", "customer_id", "product_id", "quantity", "price", "order_date", "total_amount",
+    "order_year", "order_month", "order_day",
+]
 CURRENT_ORDER_COLUMNS = ["order_id"] + [c for c in ORDER_COLUMNS if c != "order_id"]
 CUSTOMER_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "signup_date", "age",

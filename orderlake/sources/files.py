@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
+from orderlake.session import staged
 
 LAYOUTS = ("array", "lines")
 
@@ -45,23 +46,61 @@ def read_orders_json(spark: SparkSession, path: str | list[str], *, layout: str
     return reader.json(path).select(*schemas.ORDER_FEED.fieldNames())
 
 
+# Fields of an order message that every version of the files has.
+KNOWN_ORDER_FIELDS = T.StructType([f for f in schemas.ORDER_FEED if f.name in schemas.ORDER_FIELDS])
+
+
+def read_evolving_json(spark: SparkSession, path: str | list[str], known: T.StructType = KNOWN_ORDER_FIELDS, *,
+                       layout: str = "lines") -> DataFrame:
+    """Objects from JSON files whose fields changed over time, one row each.
+
+    Columns are the ``known`` fields with their types and then, by name, every other field that
+    any object has, as text: strings unchanged, other values as their JSON. A field is null where
+    an object lacks it. Names that differ only in case share a column. A malformed file is an error.
+    """
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    text = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=layout == "array")
+            .where(F.trim("value") != ""))
+    strict = {"mode": "FAILFAST"}
+    if layout == "array":
+        objects = text.select(F.explode(F.from_json("value", "array<map<string,string>>", strict)).alias("object"))
+    else:
+        objects = text.select(F.from_json("value", "map<string,string>", strict).alias("object"))
+    # The files are parsed once; their fields are looked up in the stored result.
+    objects = staged(objects, "json-objects")
+    names: dict[str, list[str]] = {f.name.lower(): [] for f in known}
+    found = objects.select(F.explode(F.map_keys("object")).alias("name")).distinct().orderBy("name")
+    for row in found.collect():  # one row per field name
+        names.setdefault(row["name"].lower(), []).append(row["name"])
+    declared = {f.name.lower(): f for f in known}
+
+    def value(name: str) -> Column:
+        values = [F.try_element_at("object", F.lit(n)) for n in names[name]]
+        return F.coalesce(*values) if values else F.lit(None).cast("string")
+
+    others = sorted(set(names) - set(declared))
+    return objects.select(*[value(n).try_cast(f.dataType).alias(f.name) for n, f in declared.items()],
+                          *[value(n).alias(names[n][0]) for n in others])
+
+
 def read_customers_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Customer export rows from CSV files with a header, bound by column name.
 
     Spark's CSV reader binds a declared schema by position and takes one
     header for all files, so files whose columns come in another order would
     be misread. Here every field is read as text by position, each file's
-    header row is found and turned into a name-to-position map for that
+    first record is turned into a name-to-position map for that
     file, and values are picked by name. Fields may be quoted (RFC 4180,
     doubled quotes) and hold commas or line breaks; an empty field reads as
     null; surrounding spaces are kept. Files may have any number of columns:
     extra ones are ignored, and one that a file lacks is null in its rows. Names are
     matched without case. A file without a header that names ``customer_id`` is an error.
     """
-    # No line has more fields than it has commas, plus one.
+    # No header has more fields than it has commas, plus one. Fields beyond it have no name.
     commas = F.length("value") - F.length(F.translate("value", ",", ""))
     widest = (spark.read.option("recursiveFileLookup", "true").text(path)
-              .agg(F.max(commas)).first()[0])
+              .where(F.lower("value").contains("customer_id")).agg(F.max(commas)).first()[0])
     max_columns = (widest or 0) + 1
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType())
                                for i in range(max_columns)])
@@ -73,19 +112,16 @@ def read_customers_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
            .csv(path)
            .select(F.col("_metadata.file_path").alias("_file"),
                    F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields")))
-    # A header row names the customer_id column; a data row holds a number there.
-    # (array_contains gives null rather than false when the array holds nulls.)
     labels = F.transform("_fields", lambda f: F.lower(F.trim(F.translate(f, "\ufeff", ""))))
-    is_header = F.coalesce(F.array_contains(labels, "customer_id"), F.lit(False))
-    # Each row learns its file's header through a window over the file; a
-    # file with embedded line breaks is read by one task in any case.
-    per_file = Window.partitionBy("_file")
-    rows = (raw.withColumn("_is_header", is_header)
-               .withColumn("_header", F.first(F.when(F.col("_is_header"), labels),
-                                              ignorenulls=True).over(per_file))
-               .filter(~F.col("_is_header"))
-               .withColumn("_header", F.coalesce("_header", F.raise_error(F.concat(
-                   F.lit("no header row names customer_id in "), "_file")))))
+    # One task reads a file from beginning to end, so its header has its lowest row number.
+    # Each row learns it through a window over the file.
+    top = F.min(F.struct("_row", labels.alias("labels"))).over(Window.partitionBy("_file"))
+    # (array_contains gives null rather than false when the array holds nulls.)
+    named = F.coalesce(F.array_contains("_top.labels", "customer_id"), F.lit(False))
+    below = F.when(named, F.col("_row") != F.col("_top._row")).otherwise(F.raise_error(F.concat(
+        F.lit("no header row names customer_id in "), "_file")).cast("boolean"))
+    rows = (raw.withColumn("_row", F.monotonically_increasing_id()).withColumn("_top", top)
+               .filter(below).withColumn("_header", F.col("_top.labels")))
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name))

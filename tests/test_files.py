@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake import schemas
+from orderlake.plans import jobs
 from orderlake.sources import files
 
 OBJ1 = ('{"feed_seq": 1, "order_id": 7, "customer_id": 3, "product_id": 10, "quantity": "2", '
@@ -99,3 +101,39 @@ def test_csv_loses_no_file(spark, workdir):
     write(f"{workdir}/n/a.csv", ",".join(["1", *values]) + "\n")
     with pytest.raises(Exception, match="no header row"):
         files.read_customers_csv(spark, f"{workdir}/n").collect()
+
+
+def test_csv_text_that_looks_like_a_header_stays(spark, workdir):
+    # Made-up exports whose first names hold a column name and very many quoted commas.
+    names = "first_name,customer_id,last_name"
+    commas = "," * 5000
+    write(f"{workdir}/c/a.csv", f'{names}\n customer_id ,1,Lee\n"{commas}",2,Kim\ncustomer_id,3,a,b,c,d\n')
+    got = files.read_customers_csv(spark, f"{workdir}/c")
+    assert {r["customer_id"]: (r["first_name"], r["last_name"]) for r in got.collect()} == {
+        1: (" customer_id ", "Lee"), 2: (commas, "Kim"), 3: ("customer_id", "a")}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("_c") < 100
+
+
+# Made-up messages: each file has other fields, one of them nested, one with another spelling.
+EVOLVED = ([('{"order_id": 1, "quantity": "2", "price": "1.5", "order_date": "2024-01-05", "seq": "001"}', "old"),
+            ('{"order_id": 2, "customer_id": 9007199254740993, "price": null, "Gift": {"wrap": true}, "total": 1e1}', "new"),
+            ('{"note": " two\\nlines ü ", "order_id": "x", "gift": "no", "seq": null, "product_id": 5}', "other")])
+
+
+@pytest.mark.parametrize("layout", files.LAYOUTS)
+def test_json_fields_nobody_declared_pass_through(spark, workdir, layout):
+    for text, name in EVOLVED:
+        write(f"{workdir}/in/{name}.json", text + "\n" if layout == "lines" else f"[\n{text}\n]")
+    write(f"{workdir}/in/empty.json", "" if layout == "lines" else "[]")
+    rows = spark.read.parquet(jobs.ingest_order_files(spark, f"{workdir}/in", f"{workdir}/out", layout=layout))
+    assert rows.columns == [*schemas.ORDER_FIELDS, "Gift", "note", "seq", "total"]
+    got = {r["seq"] or r["note"] or r["Gift"]: r for r in rows.collect()}
+    assert len(got) == 3
+    assert (got["001"]["total_amount"], got["001"]["order_month"], got["001"]["note"]) == (3.0, 1, None)
+    nested = got['{"wrap":true}']
+    assert nested["customer_id"] == 9007199254740993 and float(nested["total"]) == 10
+    late = got[" two\nlines ü "]
+    assert (late["order_id"], late["Gift"], late["product_id"]) == (None, "no", 5)
+    write(f"{workdir}/in/bad.json", "{not json")
+    with pytest.raises(Exception):
+        files.read_evolving_json(spark, f"{workdir}/in", layout=layout)
