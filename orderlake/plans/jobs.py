@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators import clean, enrich, merge, metrics, model, quality
+from orderlake.operators import clean, enrich, history, merge, metrics, model, quality
 from orderlake.session import staged
-from orderlake.sources import files, sinks, tables
+from orderlake.sources import buckets, files, sinks, tables
 from orderlake.sources.sinks import write_json_document, write_table
 
 
@@ -97,6 +97,21 @@ def merge_products(catalog: DataFrame, output_path: str) -> str:
     return write_table(merge.current_products(catalog), output_path)
 
 
+# ------------------------------------------------------------------ history
+
+def merge_customer_history(exports: DataFrame, root: str) -> None:
+    """Merge new customer exports into the history table below ``root``.
+
+    Only the buckets of customers with new rows are written: a change closes the open version,
+    and an export that arrives late is put where it belongs. Merging rows again changes nothing.
+    The landed rows are kept beside the history, because a late export may part a version in two.
+    """
+    touched = buckets.merge_into_buckets(exports, f"{root}/exports", "customer_id", DataFrame.distinct)
+    if touched:
+        landed = buckets.read_buckets(exports.sparkSession, f"{root}/exports", touched)
+        buckets.write_buckets(history.customer_history(landed), f"{root}/history", "customer_id")
+
+
 # ---------------------------------------------------------------- training
 
 @dataclass

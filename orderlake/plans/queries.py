@@ -20,7 +20,7 @@ from orderlake.operators import (active, analytics, baskets, buyers, clean, enri
 from orderlake.plans import incremental, jobs
 from orderlake.plans.lake import Lake
 from orderlake.session import fresh_workspace, staged, table_path
-from orderlake.sources import tables, versions
+from orderlake.sources import buckets, tables, versions
 from orderlake.streaming import jobs as streams
 
 DEFAULT_AS_OF = "2024-06-30 23:59:59.999999"
@@ -53,14 +53,19 @@ def ingest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merge
 
-def _merge_by_arrival(rows: DataFrame, store: str, latest: Callable[[DataFrame], DataFrame],
-                      arrival: str) -> None:
-    """Merge the earlier half of the rows, then the later half into the stored result."""
+def _halves(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that arrived first and those that arrived later."""
     arrived = F.unix_micros(F.col(arrival).cast("timestamp"))
     middle = rows.select(F.percentile_approx(arrived, 0.5)).first()[0]
     late = F.coalesce(arrived > F.lit(middle), F.lit(False))
-    versions.merge_rows(rows.where(~late), store, latest)
-    versions.merge_rows(rows.where(late), store, latest)
+    return rows.where(~late), rows.where(late)
+
+
+def _merge_by_arrival(rows: DataFrame, store: str, latest: Callable[[DataFrame], DataFrame],
+                      arrival: str) -> None:
+    """Merge the earlier half of the rows, then the later half into the stored result."""
+    for batch in _halves(rows, arrival):
+        versions.merge_rows(batch, store, latest)
 
 
 def merge_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +100,12 @@ def orders_as_of(spark: SparkSession, base_dir: str, instant: str = DEFAULT_AS_O
 
 
 def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every version of each customer with its validity interval."""
-    return history.customer_history(Lake(spark, base_dir).customer_exports)
+    """Every version of each customer, from exports merged into the stored history in two batches."""
+    exports, root = Lake(spark, base_dir).customer_exports, fresh_workspace(spark, "customer_history")
+    for batch in _halves(exports, "exported_at"):
+        jobs.merge_customer_history(batch, root)
+    stored = buckets.read_buckets(spark, f"{root}/history")
+    return history.customer_history(exports) if stored is None else stored
 
 
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

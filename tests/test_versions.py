@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.plans import queries
-from orderlake.operators import enrich, merge
+from orderlake.operators import enrich, history, merge
 from orderlake.plans import jobs, queries
 from orderlake.plans.lake import Lake
 from orderlake.session import table_path
-from orderlake.sources import tables, versions
+from orderlake.sources import buckets, tables, versions
 
 MERGES = [("order_feed", merge.latest_order_messages, merge.current_orders, "feed_seq"),
           ("customer_exports", merge.latest_customer_exports, merge.current_customers, "customer_id"),
@@ -109,3 +112,30 @@ def test_queries_merge_later_rows_into_stored_ones(spark, sf_small, monkeypatch,
     want = current(getattr(Lake(spark, sf_small), table))
     assert merged == [1, 2]
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_history_from_exports_one_by_one_equals_a_rebuild(spark, odd_dir, workdir):
+    exports = tables.customer_exports(spark, odd_dir)
+    late_first = [exports.where(F.pmod(F.xxhash64("export_file"), F.lit(3)) == k) for k in (2, 0, 1, 0)]
+    for batch in late_first:
+        jobs.merge_customer_history(batch, f"{workdir}/h")
+    got, want = buckets.read_buckets(spark, f"{workdir}/h/history"), history.customer_history(exports)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_merge_writes_only_touched_buckets(spark, workdir):
+    root = f"{workdir}/t"
+    rows = spark.createDataFrame([(k, "a") for k in range(500)], "k long, v string")
+    touched = buckets.merge_into_buckets(rows, root, "k", DataFrame.distinct)
+    assert touched == list(range(buckets.BUCKETS))
+    reader = buckets.read_buckets(spark, root)
+    new = spark.createDataFrame([(7, "b"), (None, "c")], "k long, v string")
+    touched = buckets.merge_into_buckets(new, root, "k", DataFrame.distinct)
+    assert len(touched) <= 2 and reader.count() == 500
+    last = max((p for p in os.listdir(root) if p.startswith("merge-2")), key=len)
+    assert {p for p in os.listdir(f"{root}/{last}") if p.startswith("bucket")} == {f"bucket={b}" for b in touched}
+    assert buckets.read_buckets(spark, root).count() == 502
+    with pytest.raises(Exception, match="stop"):  # a failed merge leaves the table as it was
+        buckets.merge_into_buckets(new, root, "k", lambda d: d.withColumn("v", F.raise_error(F.lit("stop"))))
+    assert buckets.read_buckets(spark, root).count() == 502
+    assert buckets.merge_into_buckets(new.limit(0), root, "k", DataFrame.distinct) == []
