@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import strip_space, utc_date
+from orderlake.operators import metrics
 from orderlake.operators.clean import type_customers, type_orders, type_products
 
 
@@ -115,7 +116,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
          .alias("nulls"),
         F.count("value").alias("distinct_values"))
-    return profile
+    every = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    return every.join(profile, "column_name", "left").na.fill(0)
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -187,25 +190,19 @@ def report_reconciliation(orders: DataFrame, facts: DataFrame,
                           tolerance: float = 1e-9) -> DataFrame:
     """Whether daily totals, category totals and current orders agree; one row.
 
-    The daily and category totals come from one grouping-sets pass over the
-    sales facts; the order count and revenue from the current orders.
+    The totals are those that ``metrics`` publishes, added up; the order count and
+    revenue come from the current orders. ``facts`` are orders with their category.
     """
     base = orders.agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
-    sets = facts.select(F.to_date("order_date").alias("order_date"), "category", "order_id",
-                        "total_amount").groupingSets(
-        [["order_date"], ["category"]], "order_date", "category").agg(
-        F.grouping_id().alias("_set"), F.count("order_id").alias("n"),
-        F.sum("total_amount").alias("r"))
-    by_day = F.col("_set") == F.lit(1)
-    by_category = F.col("_set") == F.lit(2)
-    totals = sets.agg(
-        F.sum(F.when(by_day, F.col("n"))).cast("bigint").alias("daily_orders"),
-        F.sum(F.when(by_day, F.col("r"))).alias("daily_revenue"),
-        F.sum(F.when(by_category, F.col("n"))).cast("bigint").alias("category_orders"),
-        F.sum(F.when(by_category, F.col("r"))).alias("category_revenue"))
+    daily = metrics.daily_totals(orders, ordered=False).agg(
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("daily_orders"),
+        F.sum("total_revenue").alias("daily_revenue"))
+    by_category = metrics.category_totals(facts, ordered=False).agg(
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("category_orders"),
+        F.sum("total_revenue").alias("category_revenue"))
     cols = ["orders", "revenue", "daily_orders", "daily_revenue", "category_orders",
             "category_revenue"]
-    row = (base.unionByName(totals, allowMissingColumns=True)
+    row = (base.unionByName(daily, allowMissingColumns=True).unionByName(by_category, allowMissingColumns=True)
                .agg(*[F.first(x, ignorenulls=True).alias(x) for x in cols]))
 
     def close(a: str, b: str) -> Column:

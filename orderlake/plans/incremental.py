@@ -45,7 +45,9 @@ def read_progress(spark: SparkSession, target: str) -> DataFrame | None:
     """Files already ingested: source_file, first_ingested_at, rows, run."""
     try:
         return spark.read.parquet(_log_path(target))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

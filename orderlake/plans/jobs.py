@@ -99,17 +99,18 @@ def merge_products(catalog: DataFrame, output_path: str) -> str:
 
 # ------------------------------------------------------------------ history
 
-def merge_customer_history(exports: DataFrame, root: str) -> None:
+def merge_customer_history(exports: DataFrame, root: str, count: int = buckets.BUCKETS) -> None:
     """Merge new customer exports into the history table below ``root``.
 
     Only the buckets of customers with new rows are written: a change closes the open version,
     and an export that arrives late is put where it belongs. Merging rows again changes nothing.
     The landed rows are kept beside the history, because a late export may part a version in two.
+    ``count`` is the number of buckets.
     """
-    touched = buckets.merge_into_buckets(exports, f"{root}/exports", "customer_id", DataFrame.distinct)
+    touched = buckets.merge_into_buckets(exports, f"{root}/exports", "customer_id", DataFrame.distinct, count)
     if touched:
         landed = buckets.read_buckets(exports.sparkSession, f"{root}/exports", touched)
-        buckets.write_buckets(history.customer_history(landed), f"{root}/history", "customer_id")
+        buckets.write_buckets(history.customer_history(landed), f"{root}/history", "customer_id", count)
 
 
 # ---------------------------------------------------------------- training

@@ -58,6 +58,11 @@ class Lake:
         """
         return staged(self.customers, "customers")
 
+    @cached_property
+    def categorised_orders(self) -> DataFrame:
+        """Current orders with their product's category, for work that needs no customer."""
+        return self.orders.join(self.products.select("product_id", "category"), "product_id", "left")
+
     @cached_property
     def sales_facts(self) -> DataFrame:
         return enrich.sales_facts(self.orders, self.stored_customers, self.products)

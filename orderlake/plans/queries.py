@@ -147,9 +147,7 @@ def daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders and revenue per exact category, null first."""
-    lake = Lake(spark, base_dir)
-    categories = lake.products.select("product_id", "category")
-    return metrics.category_totals(lake.orders.join(categories, "product_id", "left"))
+    return metrics.category_totals(Lake(spark, base_dir).categorised_orders)
 
 
 def average_age(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,10 +159,8 @@ def average_age(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reproducible_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per day, per category and overall, the same to the last bit on every run."""
-    lake = Lake(spark, base_dir)
-    orders = lake.orders.join(lake.products.select("product_id", "category"), "product_id", "left")
-    return exact.exact_sums(orders, {"day": ["order_date"], "category": ["category"], "all": []},
-                            "total_amount", "total_revenue")
+    sections = {"day": ["order_date"], "category": ["category"], "all": []}
+    return exact.exact_sums(Lake(spark, base_dir).categorised_orders, sections, "total_amount", "total_revenue")
 
 
 def build_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,7 +173,7 @@ def build_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether daily totals, category totals and current orders agree."""
     lake = Lake(spark, base_dir)
-    return quality.report_reconciliation(lake.orders, lake.sales_facts)
+    return quality.report_reconciliation(lake.orders, lake.categorised_orders)
 
 
 # --------------------------------------------------------------- analytics
@@ -268,7 +264,7 @@ def price_vs_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def large_order_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.large_order_rate_by_category(Lake(spark, base_dir).sales_facts)
+    return analytics.large_order_rate_by_category(Lake(spark, base_dir).categorised_orders)
 
 
 def order_total_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,11 +288,11 @@ def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_month_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.category_month_rollup(Lake(spark, base_dir).sales_facts)
+    return analytics.category_month_rollup(Lake(spark, base_dir).categorised_orders)
 
 
 def channel_category_cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.channel_category_cube(Lake(spark, base_dir).sales_facts)
+    return analytics.channel_category_cube(Lake(spark, base_dir).categorised_orders)
 
 
 def channel_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,7 +314,7 @@ def active_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.approx_order_total_quantiles(Lake(spark, base_dir).sales_facts)
+    return analytics.approx_order_total_quantiles(Lake(spark, base_dir).categorised_orders)
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import enrich, merge, metrics
+from orderlake import schemas
+from orderlake.operators import enrich, merge, metrics, quality
 from orderlake.plans import jobs
 
 from rows import catalog, customer, exports, feed, order, product, ts
@@ -126,3 +127,14 @@ def test_scaled_revenue_independent_of_partitioning(spark):
     one = metrics.category_totals(facts.coalesce(1), scale=2).first()["total_revenue"]
     many = metrics.category_totals(facts.repartition(8), scale=2).first()["total_revenue"]
     assert one == many
+
+
+def test_profile_of_an_empty_feed_names_every_column(spark):
+    rows = quality.profile_columns(feed(spark, [])).collect()
+    assert {tuple(r) for r in rows} == {(c, 0, 0, 0) for c in schemas.ORDER_FEED.fieldNames()}
+
+
+def test_reconciliation_of_no_orders(spark):
+    none = merge.current_orders(feed(spark, []))
+    row = quality.report_reconciliation(none, none.withColumn("category", F.lit("x"))).first()
+    assert row["orders"] == row["daily_orders"] == row["category_orders"] == 0

@@ -24,6 +24,13 @@ BATCH = ["merge_orders", "join_sales_facts", "category_totals", "customer_order_
          "approx_order_total_quantiles", "new_vs_returning_daily"]
 
 
+@pytest.mark.parametrize("name", ["channel_category_cube", "category_month_rollup", "report_reconciliation",
+                                  "large_order_rate_by_category", "approx_order_total_quantiles"])
+def test_no_customer_is_read_where_none_is_needed(spark, sf_small, name):
+    text = getattr(queries, name)(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "signup" not in text and "customer_exports" not in text and "is_adult" not in text
+
+
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_plans_stay_in_the_jvm(spark, sf_small, name):
     text = plan(getattr(queries, name)(spark, sf_small))
