@@ -110,7 +110,7 @@ def merge_customer_history(exports: DataFrame, root: str, count: int = buckets.B
     touched = buckets.merge_into_buckets(exports, f"{root}/exports", "customer_id", DataFrame.distinct, count)
     if touched:
         landed = buckets.read_buckets(exports.sparkSession, f"{root}/exports", touched)
-        buckets.write_buckets(history.customer_history(landed), f"{root}/history", "customer_id", count)
+        buckets.write_buckets(history.customer_history(landed), f"{root}/history", "customer_id", touched, count)
 
 
 # ---------------------------------------------------------------- training

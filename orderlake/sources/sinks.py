@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.session import staged
+
+
+def _has_table(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
 
 
 def write_table(df: DataFrame, path: str, *, num_files: int | None = None,
@@ -16,8 +29,12 @@ def write_table(df: DataFrame, path: str, *, num_files: int | None = None,
     """Write ``df`` as Parquet at ``path``, replacing any earlier table by default.
 
     ``num_files`` asks for that many output files (a shuffle); by default
-    every task writes its own file in parallel.
+    every task writes its own file in parallel. Where a table would be replaced, the new
+    one is first worked out and stored below the checkpoint folder, so a job that fails
+    on its data or its executors leaves the earlier table as it was.
     """
+    if mode == "overwrite" and _has_table(df.sparkSession, path):
+        df = staged(df, "replacement")
     if num_files:
         df = df.repartition(num_files)
     writer = df.write.mode(mode)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import merge
 from orderlake.plans import jobs, queries
 from orderlake.sources import tables
+from orderlake.sources.sinks import write_table
 
 from rows import catalog, feed, order, product
 
@@ -60,3 +63,15 @@ def test_orders_as_of_ignores_later_arrivals(spark, workdir):
     got = merge.orders_as_of(feed(spark, rows), F.lit("2024-06-30 23:59:59.999999+00:00")
                              .cast("timestamp")).collect()
     assert [(r["order_id"], r["quantity"]) for r in got] == [(1, 1)]
+
+
+def test_failed_overwrite_leaves_the_earlier_table(spark, workdir):
+    path = f"{workdir}/t"
+    rows = spark.range(10)
+    write_table(rows, path, num_files=3)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 3
+    with pytest.raises(Exception, match="stop"):
+        write_table(rows.select(F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise("x").alias("id")), path)
+    assert spark.read.parquet(path).count() == 10
+    write_table(spark.read.parquet(path).where("id < 4"), path)  # also from the table itself
+    assert spark.read.parquet(path).count() == 4
