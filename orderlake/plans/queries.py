@@ -15,9 +15,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions import utc_date
 from orderlake.operators import (active, analytics, baskets, buyers, clean, enrich, exact, history, merge,
                                  metrics, model, quality)
-from orderlake.plans import incremental, jobs
+from orderlake.plans import changed_totals, incremental, jobs
 from orderlake.plans.lake import Lake
 from orderlake.session import fresh_workspace, staged, table_path
 from orderlake.sources import buckets, tables, versions
@@ -150,6 +151,17 @@ def category_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.category_totals(Lake(spark, base_dir).categorised_orders)
 
 
+def refresh_changed_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily and category totals that each day's arrivals changed, from two refreshes of the stored totals."""
+    lake, root = Lake(spark, base_dir), fresh_workspace(spark, "changed_totals")
+    arrived, listed = utc_date("ingested_at"), utc_date("listed_at")
+    middle = lake.order_feed.select(F.percentile_approx(F.unix_date(arrived), 0.5)).first()[0] or 0
+    for part in (lambda day: F.unix_date(day) <= middle, lambda day: F.unix_date(day) > middle):
+        changed_totals.refresh_totals(lake.order_feed.where(part(arrived)),
+                                      lake.catalog_entries.where(part(listed)), root)
+    return changed_totals.read_changes(spark, root)
+
+
 def average_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-weighted average buyer age."""
     lake = Lake(spark, base_dir)
