@@ -1,9 +1,9 @@
 """Pack documents into sequences of a fixed number of tokens.
 
-Patterns of two or three lengths that fill a sequence exactly are enumerated, and
-non-negative least squares fits how often to use each one so that together they use up the
-histogram of lengths. The rounded counts are taken as they are; what they leave over is
-packed best-fit, longest first. All of that works on the histogram, whose size is the
+Patterns of a few lengths that fill a sequence exactly are enumerated, and non-negative least
+squares fits how often to use each one so that together they use up the histogram of lengths.
+The counts are rounded up as far as the lengths suffice, which wastes no place, and patterns are
+fitted again to what is left. What the last fit leaves over is packed best-fit, longest first. All of that works on the histogram, whose size is the
 sequence length and doesn't grow with the corpus. Spark then hands each document, by its
 rank among those of its length, a place in the plan.
 """
@@ -25,9 +25,12 @@ from orderlake.llm.common import (map_frames, number_rows, rank_within, read_tab
 from orderlake.llm.tokens import END_ID, vocabulary_path, word_encoder
 
 SEQUENCE_TOKENS = 4096
-#: Third lengths tried with each pair of lengths in a pattern.
-THIRDS = 12
-STEPS = 400
+#: Patterns tried for each number of lengths in a fit, and the most lengths in one.
+PATTERNS = 3000
+PATTERN_LENGTHS = 12
+#: Fits, each to what the earlier ones left, and the steps of each.
+FITS = 2
+STEPS = 200
 ROWS_PER_BUCKET = 200_000
 
 PIECES = ("row long, doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -58,15 +61,25 @@ def cut_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS,
     return map_frames(rows, cut, PIECES)
 
 
-def patterns(capacity: int) -> np.ndarray:
-    """Rows of three lengths that sum to ``capacity``; 0 stands for none."""
-    first = np.arange(1, capacity + 1)
-    found = [np.stack([first, capacity - first, 0 * first], 1)]
-    for part in range(1, THIRDS + 1):
-        third = np.maximum(1, (capacity - first) * part // (2 * THIRDS))
-        found.append(np.stack([first, capacity - first - third, third], 1))
-    rows = np.sort(np.concatenate(found), 1)
-    return np.unique(rows[rows[:, 0] >= 0], axis=0)
+def patterns(histogram: np.ndarray, capacity: int, seed: int = 0) -> np.ndarray:
+    """Rows of lengths that sum to ``capacity``, padded with 0.
+
+    All lengths but one are drawn as often as the histogram has them; one that it has too fills the rest.
+    """
+    known = np.flatnonzero(histogram[1:]) + 1
+    if not len(known):
+        return np.zeros((0, PATTERN_LENGTHS), np.int64)
+    draw = np.random.default_rng(seed)
+    upto = np.cumsum(histogram[known])
+    found = []
+    for size in range(1, PATTERN_LENGTHS + 1):
+        rows = np.zeros((PATTERNS, PATTERN_LENGTHS), np.int64)
+        at = draw.integers(0, upto[-1], (PATTERNS, size - 1))
+        rows[:, 1:size] = known[np.searchsorted(upto, at, side="right")]
+        rows[:, 0] = capacity - rows.sum(1)
+        rest = np.maximum(rows[:, 0], 0)
+        found.append(rows[histogram[rest] * (rest > 0) > 0])
+    return np.unique(np.sort(np.concatenate(found), 1), axis=0)
 
 
 def fit_repeats(shapes: np.ndarray, histogram: np.ndarray) -> np.ndarray:
@@ -112,18 +125,23 @@ def plan_sequences(histogram: np.ndarray, capacity: int) -> np.ndarray:
         done[length] += each * count
         left[length] -= each * count
 
-    shapes = patterns(capacity)
-    repeats = np.rint(fit_repeats(shapes, left.astype(float))).astype(np.int64)
-    for k in np.argsort(-repeats, kind="stable"):
-        lengths, each = np.unique(shapes[k][shapes[k] > 0], return_counts=True)
-        count = int(min(repeats[k], (left[lengths] // each).min()))
-        if count < 1:
-            continue
-        offset = 0
-        for length, n in zip(lengths.tolist(), each.tolist()):
-            place(length, n, sequences, count, offset)
-            offset += length * n
-        sequences += count
+    for fit in range(FITS):
+        shapes = patterns(left, capacity, fit)
+        repeats = fit_repeats(shapes, left.astype(float)) if len(shapes) else np.zeros(0)
+        for k in np.argsort(-repeats, kind="stable"):
+            if repeats[k] <= 0:
+                break
+            if not left[shapes[k][shapes[k] > 0]].all():
+                continue
+            lengths, each = np.unique(shapes[k][shapes[k] > 0], return_counts=True)
+            count = int(min(np.ceil(repeats[k]), (left[lengths] // each).min()))
+            if count < 1:
+                continue
+            offset = 0
+            for length, n in zip(lengths.tolist(), each.tolist()):
+                place(length, n, sequences, count, offset)
+                offset += length * n
+            sequences += count
 
     # Open sequences by free space, as runs of (first sequence, count).
     free: dict[int, list[tuple[int, int]]] = defaultdict(list)
