@@ -174,7 +174,7 @@ def sink_skip_empty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact test-fold AUC of a model fitted on the training fold."""
-    rows = model.with_folds(model.with_label(Lake(spark, base_dir).training_set))
+    rows = Lake(spark, base_dir).stored_training_rows
     fitted = model.fit(rows.filter(F.col("fold") == "train"))
     scored = model.score(fitted, rows.filter(F.col("fold") == "test"))
     auc = model.exact_auc(scored)

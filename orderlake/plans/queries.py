@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.functions import utc_date
 from orderlake.operators import (active, analytics, baskets, buyers, clean, enrich, exact, history, merge,
                                  metrics, model, quality)
@@ -73,7 +74,8 @@ def merge_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders: one row per order_id, latest arrival winning."""
     store = f"{fresh_workspace(spark, 'merge')}/orders"
     _merge_by_arrival(Lake(spark, base_dir).order_feed, store, merge.latest_order_messages, "ingested_at")
-    return merge.current_orders(versions.read_version(spark, store))
+    # The store has one message per order, so its rows only have to be typed.
+    return clean.type_orders(versions.read_version(spark, store)).select(*schemas.CURRENT_ORDER_COLUMNS)
 
 
 def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,43 +426,40 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("order_id", "fold", "label", "features")
 
 
-def _train(spark: SparkSession, base_dir: str) -> jobs.TrainingResult:
+def _train(spark: SparkSession, training_rows: DataFrame) -> jobs.TrainingResult:
     curated = f"{fresh_workspace(spark, 'train')}/curated"
-    return jobs.train_large_order_model(spark, Lake(spark, base_dir).training_set, curated)
+    return jobs.train_large_order_model(spark, training_rows, curated)
 
 
 def train_large_order_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, publish and return the written test-fold predictions."""
-    return spark.read.parquet(_train(spark, base_dir).predictions_path)
+    return spark.read.parquet(_train(spark, Lake(spark, base_dir).training_set).predictions_path)
 
 
 def model_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train, publish and return the written model report."""
-    result = _train(spark, base_dir)
+    result = _train(spark, Lake(spark, base_dir).training_set)
     return spark.read.schema("auc double, large_order_threshold double, record_count bigint") \
                 .json(result.report_path)
 
 
 def fit_large_order_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients of the fitted model, one row per term (features, then intercept)."""
-    lake = Lake(spark, base_dir)
-    train = model.with_folds(model.with_label(lake.training_set)).filter(F.col("fold") == "train")
-    fitted = model.fit(train)
+    fitted = model.fit(Lake(spark, base_dir).stored_training_rows.filter(F.col("fold") == "train"))
     return spark.createDataFrame(model.coefficients(fitted), "term string, coefficient double")
 
 
 def score_current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload the published model and score every current order in both folds."""
-    result = _train(spark, base_dir)
-    loaded = PipelineModel.load(result.model_path)
-    rows = model.with_folds(Lake(spark, base_dir).training_set)
+    rows = Lake(spark, base_dir).stored_training_rows
+    loaded = PipelineModel.load(_train(spark, rows).model_path)
     scored = model.score(loaded, rows)
     return scored.select("order_id", "fold", "probability_1", "prediction")
 
 
 def evaluate_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-fold AUC, accuracy, precision and recall of the published model."""
-    result = _train(spark, base_dir)
+    result = _train(spark, Lake(spark, base_dir).training_set)
     scored = jobs.read_predictions(spark, result.predictions_path, result.threshold)
     auc = model.exact_auc(scored)
     return model.classification_metrics(scored).select(

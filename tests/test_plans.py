@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlake.plans import queries
+from orderlake.plans.lake import Lake
 
 
 def plan(df) -> str:
@@ -44,3 +45,13 @@ def test_no_single_partition_shuffle_of_orders(spark, sf_small, name):
     df = getattr(queries, name)(spark, sf_small)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "SinglePartition" not in text
+
+
+def test_merged_orders_are_not_ranked_again(spark, sf_small):
+    plan = queries.merge_orders(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
+
+
+def test_training_rows_are_stored_before_fitting(spark, sf_small):
+    plan = Lake(spark, sf_small).stored_training_rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
