@@ -94,31 +94,22 @@ def quarantine_products(catalog: DataFrame) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: all rows, nulls and the exact number of distinct non-null values.
 
-    Columns are unpivoted into (column, value) pairs and deduplicated in one
-    partially aggregated pass, so the plan has one shuffle whatever the
-    number of columns. Values are compared as their exact text; timestamps
-    as epoch microseconds (by instant).
+    Each column is deduplicated on its own, in its own type, so a task holds the distinct values of
+    one column at a time. Text is compared exactly, timestamps by instant.
     """
-    def as_text(name: str, dtype: str) -> Column:
-        c = F.col(name)
-        if dtype.startswith("timestamp"):
-            return F.unix_micros(c).cast("string")
-        return c.cast("string")
-
-    dtypes = dict(df.dtypes)
-    pairs = F.array(*[F.struct(F.lit(name).alias("column_name"),
-                               as_text(name, dtypes[name]).alias("value"))
-                      for name in df.columns])
-    cells = df.select(F.explode(pairs).alias("_c")).select("_c.column_name", "_c.value")
-    per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    profile = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-         .alias("nulls"),
-        F.count("value").alias("distinct_values"))
-    every = df.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
-    return every.join(profile, "column_name", "left").na.fill(0)
+    def value(name: str, dtype: str) -> Column:
+        exact = dtype in ("string", "tinyint", "smallint", "int", "bigint", "date", "timestamp")
+        return F.col(name) if exact else F.col(name).cast("string")
+
+    rows = F.count(F.lit(1)).alias("row_count")
+    counts = df.agg(rows, *[F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(df.columns)])
+    known = counts.select("row_count", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"nulls_{i}").alias("nulls"))
+        for i, c in enumerate(df.columns)])))
+    distinct = [df.select(value(c, t).alias("value")).distinct()
+                .agg(F.lit(c).alias("column_name"), F.count("value").alias("distinct_values")) for c, t in df.dtypes]
+    return (known.join(reduce(DataFrame.unionByName, distinct), "column_name")
+            .select("column_name", "row_count", "nulls", "distinct_values"))
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -134,6 +134,15 @@ def test_profile_of_an_empty_feed_names_every_column(spark):
     assert {tuple(r) for r in rows} == {(c, 0, 0, 0) for c in schemas.ORDER_FEED.fieldNames()}
 
 
+def test_profile_counts_exact_values(spark):
+    rows = feed(spark, [order(1, 1, channel="web"), order(1, 1, channel="web"), order(2, None, channel="Web"),
+                        order(3, 3, channel=None)])
+    found = {r["column_name"]: (r["row_count"], r["nulls"], r["distinct_values"])
+             for r in quality.profile_columns(rows).collect()}
+    assert [found[c] for c in ("feed_seq", "order_id", "channel", "note", "ingested_at")] == [
+        (4, 0, 3), (4, 1, 2), (4, 1, 2), (4, 4, 0), (4, 0, 3)]
+
+
 def test_reconciliation_of_no_orders(spark):
     none = merge.current_orders(feed(spark, []))
     row = quality.report_reconciliation(none, none.withColumn("category", F.lit("x"))).first()
