@@ -1,4 +1,4 @@
-"""Physical plans: pruned scans, pushed filters, map-side top-1, no Python in batch plans."""
+"""Physical plans: pruned scans, pushed filters, one ranking per key, no Python in batch plans."""
 
 from __future__ import annotations
 
@@ -55,3 +55,15 @@ def test_merged_orders_are_not_ranked_again(spark, sf_small):
 def test_training_rows_are_stored_before_fitting(spark, sf_small):
     plan = Lake(spark, sf_small).stored_training_rows._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+def test_messages_are_ranked_and_typed_after_they_are_dealt_out(spark, sf_small):
+    text = plan(Lake(spark, sf_small).orders)
+    # The plan is printed from its last step to the scan.
+    assert text.count("WindowGroupLimit") == 1
+    assert "total_amount" not in text[text.index("WindowGroupLimit"):].split("(unknown)")[0]
+
+
+def test_profile_holds_one_column_at_a_time(spark, sf_small):
+    text = queries.profile_order_feed(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [column_name" not in text
