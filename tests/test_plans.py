@@ -61,7 +61,7 @@ def test_messages_are_ranked_and_typed_after_they_are_dealt_out(spark, sf_small)
     text = plan(Lake(spark, sf_small).orders)
     # The plan is printed from its last step to the scan.
     assert text.count("WindowGroupLimit") == 1
-    assert "total_amount" not in text[text.index("WindowGroupLimit"):].split("(unknown)")[0]
+    assert "total_amount" not in text[text.index("WindowGroupLimit"):]
 
 
 def test_profile_holds_one_column_at_a_time(spark, sf_small):
