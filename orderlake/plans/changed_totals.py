@@ -57,7 +57,8 @@ def _order_states(orders: DataFrame, categories: DataFrame) -> DataFrame:
     ``orders`` has the stored message of an order, if any, without a run and its new ones with theirs.
     """
     start = F.lit("0001-01-01").cast("date")
-    runs = (orders.withColumn("since", F.coalesce("run_date", start))
+    # Dealt out by order once, for the grouping and the window below.
+    runs = (orders.repartition("order_id").withColumn("since", F.coalesce("run_date", start))
             .groupBy("order_id", "since")
             .agg(F.max(F.struct("ingested_at", "feed_seq", "product_id", "order_date", "total_amount")).alias("m")))
     so_far = Window.partitionBy("order_id").orderBy("since")

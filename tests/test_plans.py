@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import queries
+from orderlake.plans import changed_totals, queries
 from orderlake.plans.lake import Lake
 
 
@@ -67,3 +67,12 @@ def test_messages_are_ranked_and_typed_after_they_are_dealt_out(spark, sf_small)
 def test_profile_holds_one_column_at_a_time(spark, sf_small):
     text = queries.profile_order_feed(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [column_name" not in text
+
+
+def test_changed_orders_are_dealt_out_once(spark):
+    orders = spark.range(1).selectExpr(
+        "id AS order_id", "id AS product_id", "current_date() AS run_date", "current_timestamp() AS ingested_at",
+        "id AS feed_seq", "current_date() AS order_date", "1.0D AS total_amount")
+    categories = spark.createDataFrame([], "product_id long, categories array<struct<since: date, category: string>>")
+    text = plan(changed_totals._order_states(orders, categories))
+    assert text.count("Exchange hashpartitioning(order_id") == 1
