@@ -46,6 +46,19 @@ def test_strict_date(spark):
     assert got == [dt.date(2020, 2, 29)] + [None] * 8
 
 
+def test_long_and_usual_numbers_follow_one_rule(spark):
+    texts = ["7", "-7", "-0.5", "7.", "+7.0", "7d", "0x7", "7\n", "1" * 16, "9" * 400, "\u0667"]
+    assert one_col(spark, texts, decimal_text_to_double) == [
+        7.0, -7.0, -0.5, 7.0, 7.0, None, None, 7.0, 1111111111111111.0, None, None]
+
+
+def test_dates_are_read_without_a_formatter(spark):
+    df = spark.createDataFrame([("0004-02-29",), ("2023-02-29",), ("+2024-01-01",), ("2024-01-01\n",)], "v string")
+    typed = df.select(strict_date("v"))
+    assert [r[0] for r in typed.collect()] == [dt.date(4, 2, 29), None, None, None]
+    assert "gettimestamp" not in typed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_digit_ids(spark):
     got = one_col(spark, ["007", "00100123", "SKU-100123", "x", " 7", "99999999999999999999", ""],
                   digits_to_long)
