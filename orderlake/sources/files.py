@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake import schemas
-from orderlake.session import staged
 
 LAYOUTS = ("array", "lines")
 
@@ -67,8 +66,8 @@ def read_evolving_json(spark: SparkSession, path: str | list[str], known: T.Stru
         objects = text.select(F.explode(F.from_json("value", "array<map<string,string>>", strict)).alias("object"))
     else:
         objects = text.select(F.from_json("value", "map<string,string>", strict).alias("object"))
-    # The files are parsed once; their fields are looked up in the stored result.
-    objects = staged(objects, "json-objects")
+    # The files are read once for the names and again for the values. Storing the parsed objects in
+    # between would write more than the files hold.
     names: dict[str, list[str]] = {f.name.lower(): [] for f in known}
     found = objects.select(F.explode(F.map_keys("object")).alias("name")).distinct().orderBy("name")
     for row in found.collect():  # one row per field name

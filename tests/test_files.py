@@ -134,6 +134,8 @@ def test_json_fields_nobody_declared_pass_through(spark, workdir, layout):
     assert nested["customer_id"] == 9007199254740993 and float(nested["total"]) == 10
     late = got[" two\nlines ü "]
     assert (late["order_id"], late["Gift"], late["product_id"]) == (None, "no", 5)
+    read = files.read_evolving_json(spark, f"{workdir}/in", layout=layout).inputFiles()
+    assert {name.rsplit("/", 1)[-1] for name in read} == {"old.json", "new.json", "other.json", "empty.json"}
     write(f"{workdir}/in/bad.json", "{not json")
     with pytest.raises(Exception):
         files.read_evolving_json(spark, f"{workdir}/in", layout=layout)
